@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def distinct_copies(df: DataFrame) -> DataFrame:
     """One row per key for feeds whose rows with equal keys are exact copies.
 
-    Runs as a hash aggregate with a map-side partial step, so resent copies are
-    dropped before the shuffle.
+    Project the needed columns (the key among them) first: when copies are exact,
+    a whole-row distinct is a distinct per key, and it plans as a hash aggregate
+    with a map-side partial step, so resent copies are dropped before the shuffle.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

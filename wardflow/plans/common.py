@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.dates import parse_iso_date
 from wardflow.functions.text import clean_text
-from wardflow.operators.versions import distinct_by_key, latest_version
+from wardflow.operators.versions import distinct_copies, latest_version
 
 # Reference SQL helpers shared by the DuckDB checks of many jobs.
 SQL_CLEAN = "trim(translate({c}, chr(13) || chr(10) || chr(9), ''), ' ')"
@@ -25,13 +25,13 @@ SQL_VALID_STAYS = f"""(SELECT a_id, p_id, d_id, n_id, room_id,
 
 
 def distinct_tests(labtest: DataFrame) -> DataFrame:
-    """Lab results once per t_id (resent copies are exact copies)."""
-    return distinct_by_key(labtest, ["t_id"])
+    """Lab results once per t_id (resent copies are exact copies); project first."""
+    return distinct_copies(labtest)
 
 
 def distinct_notes(history: DataFrame) -> DataFrame:
-    """History notes once per ph_id (copies are exact copies)."""
-    return distinct_by_key(history, ["ph_id"])
+    """History notes once per ph_id (copies are exact copies); project first."""
+    return distinct_copies(history)
 
 
 def current_stays(admission: DataFrame) -> DataFrame:

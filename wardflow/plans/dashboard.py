@@ -42,7 +42,7 @@ def department_test_results(labtest: DataFrame, patient: DataFrame) -> DataFrame
     tests = (labtest.where(F.col("result").isin(*RESULTS))
              .select("p_id", "t_id", "result")
              .repartition("p_id")
-             .dropDuplicates(["p_id", "t_id"]))
+             .distinct())
     counts = (tests.join(patient_departments(patient), "p_id")
               .groupBy("department")
               .agg(F.count_if(F.col("result") == "Positive").alias("positive"),
