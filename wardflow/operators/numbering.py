@@ -5,6 +5,12 @@ rows are range-partitioned by the ordering instead; each task numbers its own
 slice, a table with one row per slice holds the slice sizes, and a running sum over
 those few rows gives each slice its offset.  The slice table is as small as the
 number of slices, so it is broadcast safely.
+
+The sliced rows are persisted before they are used twice: range bounds come from
+sampling, and two independent plans of the same range repartition could cut the
+slices differently.  Both uses read the one cached plan, so one exchange (one set
+of bounds) defines the slices; a cached block lost with an executor is rebuilt
+through that same exchange, whose bounds are fixed, so it comes back identical.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 _SLICE, _POS = "_slice", "_pos"
 
@@ -23,6 +30,11 @@ def _slices(df: DataFrame, slices: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Evaluate the sliced rows once for both of their uses (memory, spilling to disk)."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _as_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -37,10 +49,10 @@ def with_row_number(df: DataFrame, order: Sequence[str | Column], out: str = "ro
     broadcast when its measured size is small and shuffled otherwise.
     """
     cols = [F.col(c) for c in by] + _as_columns(order)
-    ranged = (df.repartitionByRange(_slices(df, slices), *cols)
-              .sortWithinPartitions(*cols)
-              .withColumn(_SLICE, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id()))
+    ranged = _materialized(df.repartitionByRange(_slices(df, slices), *cols)
+                           .sortWithinPartitions(*cols)
+                           .withColumn(_SLICE, F.spark_partition_id())
+                           .withColumn(_POS, F.monotonically_increasing_id()))
     sizes = ranged.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_first"))
     before = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_SLICE, "_first",
@@ -64,7 +76,8 @@ def with_running_total(df: DataFrame, order: Sequence[str], weight: str, out: st
     slice totals (one row per slice) give the offsets.
     """
     cols = _as_columns(order)
-    ranged = df.repartitionByRange(_slices(df, slices), *cols).withColumn(_SLICE, F.spark_partition_id())
+    ranged = _materialized(df.repartitionByRange(_slices(df, slices), *cols)
+                           .withColumn(_SLICE, F.spark_partition_id()))
     inside = Window.partitionBy(_SLICE).orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_local", F.sum(weight).over(inside))
     totals = ranged.groupBy(_SLICE).agg(F.sum(weight).alias("_t"))
