@@ -56,11 +56,12 @@ def test_cap_keeps_min_of_cap_and_count(spark, sf001):
     assert rows and all(r["count"] <= 5 for r in rows)
 
 
-def test_draw_is_roughly_uniform_over_seeds(spark):
-    df = spark.createDataFrame([(1, t) for t in range(4)], "p_id bigint, t_id bigint")
-    picks = collections.Counter(draws.random_test_per_patient(df, seed=s).collect()[0].t_id for s in range(400))
-    assert set(picks) == {0, 1, 2, 3}
-    assert all(60 <= c <= 140 for c in picks.values())
+def test_draw_is_roughly_uniform(spark):
+    # 4,000 patients with four tests each: every position should win about a quarter of the time
+    df = spark.range(16000).selectExpr("id DIV 4 AS p_id", "id AS t_id")
+    picks = collections.Counter(r.t_id % 4 for r in draws.random_test_per_patient(df, seed=3).collect())
+    assert sum(picks.values()) == 4000
+    assert all(850 <= c <= 1150 for c in picks.values()), picks
 
 
 def test_later_pages_continue(spark, sf001):
