@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.seeded import seeded_hash
+from wardflow.functions.seeded import draw_positions, seeded_hash
 from wardflow.operators.numbering import with_row_number
 
 
@@ -40,3 +40,23 @@ def with_shuffled_id(df: DataFrame, keys: Sequence[str], seed: int, tag: str,
     """Number rows 1..N in a seeded uniformly random order (a random permutation)."""
     h = seeded_hash(seed, tag, *keys)
     return with_row_number(df.withColumn("_h", h), ["_h", *keys], out=out).drop("_h")
+
+
+def draw_per_drawer(candidates: DataFrame, drawers: DataFrame, group: str, order: Sequence[str],
+                    drawer_key: str, k: int, seed: int, tag: str) -> DataFrame:
+    """Each drawer takes a uniform random subset of ``min(k, m)`` of its group's ``m`` candidates.
+
+    Candidates are numbered within their group (slice-wise, by ``order``); each
+    drawer draws ``min(k, m)`` distinct positions with Floyd's algorithm from its
+    own seeded hash and joins them back.  A candidate can be taken by several
+    drawers or by none.  The cost is ``k`` rows per drawer plus the candidates,
+    never drawers x candidates, and every (group, position) key is unique on the
+    candidate side, so a big group spreads evenly over the join.
+    """
+    numbered = with_row_number(candidates, order, "_position", by=[group]).withColumn(
+        "_position", F.col("_position") - 1)
+    sizes = candidates.groupBy(group).agg(F.count(F.lit(1)).alias("_m"))
+    draws = (drawers.join(sizes, group)
+             .select("*", F.explode(draw_positions(seed, tag, drawer_key, "_m", k)).alias("_position"))
+             .drop("_m"))
+    return draws.join(numbered, [group, "_position"]).drop("_position")

@@ -24,6 +24,12 @@ SQL_VALID_STAYS = f"""(SELECT a_id, p_id, d_id, n_id, room_id,
       AND {SQL_ISO_DATE.format(c='discharge_date')} >= {SQL_ISO_DATE.format(c='admission_date')})"""
 
 
+def sql_hash(tag: str, *keys: str, seed: int = 42) -> str:
+    """DuckDB form of the seeded hash of ``wardflow.functions.seeded``, for reference checks."""
+    parts = ", ".join([f"'{seed}'", f"'{tag}'", *[f"{k}::VARCHAR" for k in keys]])
+    return f"('0x' || substr(md5(concat_ws('|', {parts})), 1, 15))::BIGINT"
+
+
 def distinct_tests(labtest: DataFrame) -> DataFrame:
     """Lab results once per t_id (resent copies are exact copies); project first."""
     return distinct_copies(labtest)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.numbering import with_row_number
 from wardflow.operators.sampling import keep_random_per_group, sample_rows, with_shuffled_id
-from wardflow.plans.common import distinct_tests
+from wardflow.plans.common import distinct_tests, sql_hash
 from wardflow.sources.tables import Tables
 
 SEED = 42
@@ -20,12 +20,6 @@ SEED = 42
 TOP_K_PAGE_LIMIT = 100_000
 
 
-def sql_hash(tag: str, *keys: str, seed: int = SEED) -> str:
-    """DuckDB form of the seeded hash, for reference checks."""
-    parts = ", ".join([f"'{seed}'", f"'{tag}'", *[f"{k}::VARCHAR" for k in keys]])
-    return f"('0x' || substr(md5(concat_ws('|', {parts})), 1, 15))::BIGINT"
-
-
 def random_test_per_patient(labtest: DataFrame, seed: int = SEED) -> DataFrame:
     """One uniformly chosen test per patient (copies of a test count once)."""
     tests = distinct_tests(labtest.select("p_id", "t_id"))
