@@ -55,7 +55,7 @@ def draw_per_drawer(candidates: DataFrame, drawers: DataFrame, group: str, order
     """
     numbered = with_row_number(candidates, order, "_position", by=[group]).withColumn(
         "_position", F.col("_position") - 1)
-    sizes = candidates.groupBy(group).agg(F.count(F.lit(1)).alias("_m"))
+    sizes = numbered.groupBy(group).agg((F.max("_position") + 1).alias("_m"))
     draws = (drawers.join(sizes, group)
              .select("*", F.explode(draw_positions(seed, tag, drawer_key, "_m", k)).alias("_position"))
              .drop("_m"))

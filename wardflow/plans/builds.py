@@ -39,6 +39,7 @@ from wardflow.operators.sampling import (draw_per_drawer, keep_random_per_group,
 from wardflow.plans.common import SQL_CLEAN, distinct_tests, sql_hash
 from wardflow.plans.lookups import TREATABLE_POSITIVE_TESTS_SQL, test_price, treatable_positive_tests
 from wardflow.plans.rooms import CAPACITY, assign_rooms, existing_stays
+from wardflow.session import materialize
 from wardflow.sources.schemas import SCHEMAS
 from wardflow.sources.tables import Tables
 from wardflow.sources.warehouse import Warehouse
@@ -202,7 +203,7 @@ def build_admissions(labtest: DataFrame, doctor: DataFrame, nurse: DataFrame, ro
     """One stay per patient with nurse, derived dates and a random same-department room
     that existing stays do not fill; a_id 1..N in seeded random order.  Stays with
     no available room are dropped; stays of one run do not count against each other."""
-    stays = derive_stay_dates(nurse_assignments(labtest, doctor, nurse, seed), seed)
+    stays = materialize(derive_stay_dates(nurse_assignments(labtest, doctor, nurse, seed), seed))
     requests = stays.select("p_id", "department", F.col("admission_date").alias("adm"),
                             F.col("discharge_date").alias("dis"))
     rooms = assign_rooms(requests, room, existing_stays(admission, room), "p_id", capacity, seed,

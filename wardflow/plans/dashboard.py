@@ -90,11 +90,16 @@ FROM c
 
 
 def recent_notes_tagged(history: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` latest notes (date descending, nulls last, then ph_id) with visit tags."""
-    top = (distinct_notes(history)
-           .orderBy(F.col("note_date").desc_nulls_last(), F.col("ph_id"))
-           .limit(k))
-    rank = F.row_number().over(Window.orderBy(F.col("note_date").desc_nulls_last(), F.col("ph_id")))
+    """The ``k`` latest notes (date descending, nulls last, then ph_id) with visit tags.
+
+    Only the narrow sort keys (ph_id, note_date) are de-duplicated and ranked; the
+    full rows, whose note text can be long, are fetched for the ``k`` winners alone
+    (a broadcast of at most ``k`` keys).
+    """
+    order = [F.col("note_date").desc_nulls_last(), F.col("ph_id")]
+    winners = history.select("ph_id", "note_date").distinct().orderBy(*order).limit(k)
+    top = distinct_notes(history.join(F.broadcast(winners.select("ph_id")), "ph_id", "left_semi"))
+    rank = F.row_number().over(Window.orderBy(*order))
     return top.select(rank.cast("int").alias("rank"), "ph_id", "p_id", "d_id", "n_id", "note_date",
                       "note", keyword_tags("note", VISIT_TAGS).alias("tags"))
 

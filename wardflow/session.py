@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -61,3 +62,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/wardflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage at a reliable checkpoint.
+
+    For intermediates that several later steps read: without it each step would
+    recompute the whole chain.  The rows are cached while the checkpoint is
+    written (so they are computed once, not twice) and the checkpoint lives in the
+    shared folder, so a lost executor re-reads it instead of replaying the chain.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done
