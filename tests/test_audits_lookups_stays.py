@@ -36,3 +36,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, tables_dir, job, sql):
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_readmissions_match_reference_sql(spark, tables_dir):
+    assert_same_rows(s.run_readmissions_30_day(spark, tables_dir), tables_dir, s.READMISSIONS_30_DAY_SQL)

@@ -45,3 +45,29 @@ def test_approx_patients_within_error(spark, scale):
         assert err <= 0.10, k
         within5 += err <= 0.05
     assert within5 >= 0.95 * len(exact)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lab_turnaround_against_exact_quantiles(spark, scale):
+    import os
+    import statistics
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    got = {(r.department, r.month): r for r in o.run_lab_turnaround(spark, tables_dir).collect()}
+    _, rows = duck_rows(tables_dir, f"""
+        SELECT {SQL_CLEAN.format(c='p.department')} AS department, date_trunc('month', t.test_date)::DATE AS month,
+               epoch(timezone('UTC', t.received_at) - t.test_date::TIMESTAMP) / 3600.0 AS h
+        FROM (SELECT DISTINCT t_id, p_id, test_date, received_at FROM labtest) t JOIN patient p ON t.p_id = p.p_id
+        WHERE {SQL_CLEAN.format(c='p.department')} IS NOT NULL AND t.test_date IS NOT NULL""")
+    groups = {}
+    for d, m, h in rows:
+        groups.setdefault((d, m), []).append(h)
+    assert set(got) == set(groups)
+    for key, hs in groups.items():
+        r = got[key]
+        hs.sort()
+        assert r.tests == len(hs)
+        assert abs(r.late_share - sum(h > 72 for h in hs) / len(hs)) < 1e-9
+        # the median sketch returns a value from the data within one rank step of the true median
+        assert hs[0] <= r.p50_hours <= hs[-1]
+        rank = sum(h <= r.p50_hours for h in hs) / len(hs)
+        assert abs(rank - 0.5) <= 0.5 / len(hs) + 0.01 or abs(r.p50_hours - statistics.median(hs)) < 1e-6

@@ -24,6 +24,7 @@ its department's numbered candidates.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -249,21 +250,22 @@ def hospital_warehouse_build(tables: Tables, warehouse: Warehouse, seed: int = S
     """
     from wardflow.plans.loads import clean_dimension
 
-    dims = {name: warehouse.replace(clean_dimension(getattr(tables, name)), name)
-            for name in ("patient", "doctor", "nurse", "room", "test_catalog")}
+    dims = warehouse.replace_all({name: clean_dimension(getattr(tables, name))
+                                  for name in ("patient", "doctor", "nurse", "room", "test_catalog")})
     labtest = warehouse.replace(build_lab_tests(dims["patient"], dims["doctor"], dims["test_catalog"],
                                                 seed), "labtest")
-    facts = {
-        "labtest": labtest,
-        "prescription": warehouse.replace(build_prescriptions(labtest, dims["test_catalog"], seed),
-                                          "prescription"),
-        "drug": warehouse.replace(build_drugs(labtest, dims["test_catalog"], seed), "drug"),
-        "admission": warehouse.append(admission_rows(build_admissions(
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # the admission build is the longest step; it runs beside the other three
+        admissions = pool.submit(lambda: warehouse.append(admission_rows(build_admissions(
             labtest, dims["doctor"], dims["nurse"], dims["room"], tables.admission, seed)),
-            "admission", SCHEMAS["admission"]),
-        "history": warehouse.replace(build_history(labtest, dims["doctor"], dims["nurse"], seed),
-                                     "history"),
-    }
+            "admission", SCHEMAS["admission"]))
+        facts = warehouse.replace_all({
+            "prescription": build_prescriptions(labtest, dims["test_catalog"], seed),
+            "drug": build_drugs(labtest, dims["test_catalog"], seed),
+            "history": build_history(labtest, dims["doctor"], dims["nurse"], seed),
+        })
+        facts["admission"] = admissions.result()
+    facts["labtest"] = labtest
     written = {**dims, **facts}
     return union_all([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
                       for name, df in written.items()])

@@ -180,8 +180,7 @@ def dashboard_refresh(tables: Tables, warehouse: Warehouse) -> DataFrame:
         "visit_type_counts": visit_type_counts(tables.history),
         "admissions_by_period": admissions_by_period(tables.admission),
     }
-    written = {name: warehouse.replace(df, name) for name, df in built.items()}
-    return dashboard_long(written)
+    return dashboard_long(warehouse.replace_all(built))
 
 
 DASHBOARD_REFRESH_SQL = f"""

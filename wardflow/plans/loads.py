@@ -28,14 +28,13 @@ def clean_dimension(df: DataFrame) -> DataFrame:
 def dimension_load_clean(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> DataFrame:
     """Load the five dimensions with declared types (bound by position), write each with a
     cleaned department, and return (table_name, id, department_clean) for every row."""
-    out = []
-    for name in DIMENSIONS:
-        loaded = read_by_position(spark, table_path(tables_dir, name), SCHEMAS[name])
-        written = warehouse.replace(clean_dimension(loaded), name)
-        out.append(written.select(F.lit(name).alias("table_name"),
-                                  F.col(key_column(name)).alias("id"),
-                                  F.col("department").alias("department_clean")))
-    return union_all(out)
+    loaded = {name: clean_dimension(read_by_position(spark, table_path(tables_dir, name), SCHEMAS[name]))
+              for name in DIMENSIONS}
+    written = warehouse.replace_all(loaded)
+    return union_all([written[name].select(F.lit(name).alias("table_name"),
+                                           F.col(key_column(name)).alias("id"),
+                                           F.col("department").alias("department_clean"))
+                      for name in DIMENSIONS])
 
 
 DIMENSION_LOAD_CLEAN_SQL = "\nUNION ALL\n".join(

@@ -253,6 +253,33 @@ def monthly_patients_tested_approx(labtest: DataFrame, patient: DataFrame,
                  .alias("patients")))
 
 
+def lab_turnaround(labtest: DataFrame, patient: DataFrame, late_hours: int = 48) -> DataFrame:
+    """Lab result turnaround per cleaned patient department and test month.
+
+    Turnaround is the time from the start of the test day (00:00 UTC) to the
+    result's arrival, in hours.  Per department and month: tests (once per t_id),
+    approximate median and 90th percentile hours (mergeable quantile sketches, so a
+    busy department is no hot spot), and the share of results arriving more than
+    ``late_hours`` after the end of the test day.
+    Columns: department, month, tests, p50_hours, p90_hours, late_share.
+    """
+    tests = (labtest.where(F.col("test_date").isNotNull() & F.col("received_at").isNotNull())
+             .select("t_id", "p_id", "test_date", "received_at").distinct())
+    hours = (F.unix_timestamp("received_at") - F.unix_timestamp(F.to_timestamp("test_date"))) / 3600.0
+    late = hours > (24 + late_hours)
+    return (tests.join(patient_departments(patient), "p_id")
+            .groupBy("department", F.trunc("test_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("tests"),
+                 F.percentile_approx(hours, 0.5, 10000).alias("p50_hours"),
+                 F.percentile_approx(hours, 0.9, 10000).alias("p90_hours"),
+                 (F.count_if(late) / F.count(F.lit(1))).alias("late_share")))
+
+
+def run_lab_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return lab_turnaround(t.labtest, t.patient)
+
+
 def run_positive_rate_by_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return positive_rate_by_test(t.labtest, t.test_catalog)

@@ -246,3 +246,46 @@ def run_room_over_capacity_days(spark: SparkSession, tables_dir: str) -> DataFra
 def run_room_occupancy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return room_occupancy_daily(t.admission, t.room)
+
+
+def readmissions_30_day(admission: DataFrame, patient: DataFrame, days: int = 30) -> DataFrame:
+    """Readmissions per cleaned patient department and month of discharge.
+
+    Among valid current stays, a stay counts as readmitted when another stay of the
+    same patient is admitted on or after its discharge and at most ``days`` days
+    later.  The check is a bucketed range join on p_id (each discharge window is
+    paired only with admissions in the same weeks), so a patient with a very long
+    history is spread over many buckets instead of one window task.
+    Columns: department, month, discharges, readmissions, readmission_rate.
+    """
+    stays = valid_stays(admission.select("a_id", "updated_at", "p_id", "admission_date", "discharge_date"))
+    windows = stays.select("a_id", "p_id", F.col("dis").alias("w_start"),
+                           F.date_add("dis", days + 1).alias("w_end"))
+    admits = stays.select(F.col("a_id").alias("next_id"), "p_id", F.col("adm").alias("next_adm"),
+                          F.date_add("adm", 1).alias("next_end"))
+    readmitted = (interval_join(windows, admits, ["p_id"], ("w_start", "w_end"), ("next_adm", "next_end"))
+                  .where(F.col("next_id") != F.col("a_id")).select("a_id").distinct()
+                  .withColumn("readmitted", F.lit(1)))
+    return (stays.select("a_id", "p_id", "dis").join(readmitted, "a_id", "left")
+            .join(patient_departments(patient), "p_id")
+            .groupBy("department", F.trunc("dis", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("discharges"),
+                 F.coalesce(F.sum("readmitted"), F.lit(0)).cast("bigint").alias("readmissions"))
+            .withColumn("readmission_rate", F.col("readmissions") / F.col("discharges")))
+
+
+READMISSIONS_30_DAY_SQL = f"""
+WITH s AS {SQL_VALID_STAYS},
+r AS (SELECT DISTINCT a.a_id FROM s a JOIN s b ON a.p_id = b.p_id AND b.a_id <> a.a_id
+      AND b.adm >= a.dis AND b.adm <= a.dis + 30)
+SELECT {SQL_CLEAN.format(c='p.department')} AS department, date_trunc('month', s.dis)::DATE AS month,
+       count(*)::BIGINT AS discharges, count(r.a_id)::BIGINT AS readmissions,
+       (count(r.a_id) / count(*))::DOUBLE AS readmission_rate
+FROM s LEFT JOIN r ON r.a_id = s.a_id JOIN patient p ON p.p_id = s.p_id
+WHERE {SQL_CLEAN.format(c='p.department')} IS NOT NULL GROUP BY ALL
+"""
+
+
+def run_readmissions_30_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return readmissions_30_day(t.admission, t.patient)

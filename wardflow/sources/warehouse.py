@@ -8,6 +8,8 @@ folder (``spark.checkpoint.dir``), one per run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -64,6 +66,17 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(name)
 
+    def replace_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
+        """Write several independent tables, submitting their jobs concurrently.
+
+        Each write is its own Spark job; submitting them from separate threads lets
+        the cluster schedule their tasks side by side instead of waiting for each
+        small job's tail.  Returns each table read back.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            futures = {name: pool.submit(self.replace, df, name) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def append(self, df: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
         """Append ``df`` to table ``name`` (bound by column name to ``schema`` when given)."""
         if schema is not None:
