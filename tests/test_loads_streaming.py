@@ -86,3 +86,14 @@ def test_stream_restart_neither_loses_nor_repeats(spark, odd):
     expected = Tables(spark, odd).labtest.distinct()
     assert got.count() == expected.count() == got.select("t_id").distinct().count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_warehouse_replaces_existing_tables_only_with_consent(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    df = spark.range(3)
+    Warehouse(spark, root).replace(df, "t")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, root).replace(df, "t")  # a later run, no consent
+    again = Warehouse(spark, root, replace_existing=True)
+    assert again.replace(spark.range(5), "t").count() == 5
+    assert again.replace(spark.range(2), "t").count() == 2  # its own table, same run

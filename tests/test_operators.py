@@ -118,3 +118,18 @@ def test_key_violations_tell_copies_from_versions(spark):
     df = spark.createDataFrame(rows, "k bigint, v string")
     got = {(r.key_value, r.rows, r.distinct_rows) for r in key_violations(df, "k", "t").collect()}
     assert got == {(1, 2, 1), (2, 2, 2), (None, 3, 2)}
+
+
+def test_relational_operators(spark):
+    from wardflow.operators.relational import align_counts, crosstab, value_counts, with_share
+    rows = [("a", "Positive"), ("a", "Negative"), ("a", "Positive"), ("b", "Pending"), ("c", "Negative"),
+            (None, "Positive"), ("c", None)]
+    df = spark.createDataFrame(rows, "d string, r string")
+    assert {(r.r, r.n) for r in value_counts(df, "r").collect()} == {("Positive", 3), ("Negative", 2), ("Pending", 1)}
+    tab = {r.d: (r.Positive, r.Negative) for r in crosstab(df, "d", "r", ["Positive", "Negative"]).collect()}
+    assert tab == {"a": (2, 1), "c": (0, 1), None: (1, 0)}
+    shares = {r.r: r.pct for r in with_share(value_counts(df, "r"), "n").collect()}
+    assert abs(shares["Positive"] - 50.0) < 1e-9 and abs(sum(shares.values()) - 100) < 1e-9
+    left = spark.createDataFrame([("x", 1), ("y", 2)], "k string, p bigint")
+    right = spark.createDataFrame([("y", 5), ("z", 7)], "k string, q bigint")
+    assert {tuple(r) for r in align_counts(left, right, "k").collect()} == {("x", 1, 0), ("y", 2, 5), ("z", 0, 7)}

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.dates import parse_iso_date, period_label
 from wardflow.functions.text import keyword_tags
 from wardflow.operators.quality import union_all
+from wardflow.operators.relational import value_counts, with_share
 from wardflow.plans.common import (SQL_CLEAN, SQL_CURRENT_STAYS, SQL_ISO_DATE, current_stays,
                                    distinct_notes, patient_departments)
 from wardflow.sources.tables import Tables
@@ -71,12 +72,10 @@ FROM c
 
 def drug_distribution(drug: DataFrame) -> DataFrame:
     """Drug records per drug name (exactly as stored), truncated share and chart label."""
-    named = drug.where(F.col("drug_name").isNotNull())
-    total = named.select(F.count(F.lit(1))).scalar()
-    counts = named.groupBy("drug_name").agg(F.count(F.lit(1)).alias("n"))
+    counts = with_share(value_counts(drug, "drug_name"), "n", "share")
     return counts.select(
         "drug_name", F.col("n").cast("bigint"),
-        F.floor(F.col("n") * 100 / total).cast("int").alias("pct"),
+        F.floor("share").cast("int").alias("pct"),
         F.format_string("%s (%d)", F.col("drug_name"), F.col("n")).alias("label"))
 
 
@@ -123,9 +122,7 @@ def visit_type_counts(history: DataFrame) -> DataFrame:
     Notes are de-duplicated on ph_id first (an even shuffle), then counted per text
     with a map-side combine, so a text held by a third of all notes is no hot spot.
     """
-    return (distinct_notes(history.select("ph_id", "note"))
-            .where(F.col("note").isNotNull())
-            .groupBy("note").agg(F.count(F.lit(1)).alias("n")))
+    return value_counts(distinct_notes(history.select("ph_id", "note")), "note")
 
 
 VISIT_TYPE_COUNTS_SQL = """
@@ -136,9 +133,8 @@ SELECT note, count(DISTINCT ph_id)::BIGINT AS n FROM history WHERE note IS NOT N
 def admissions_by_period(admission: DataFrame, calendar: bool = False) -> DataFrame:
     """Current stays per period label of the admission month, ranked by label."""
     stays = current_stays(admission.select("a_id", "updated_at", "admission_date"))
-    counts = (stays.select(period_label(parse_iso_date("admission_date"), calendar).alias("period"))
-              .where(F.col("period").isNotNull())
-              .groupBy("period").agg(F.count(F.lit(1)).alias("n")))
+    counts = value_counts(
+        stays.select(period_label(parse_iso_date("admission_date"), calendar).alias("period")), "period")
     return counts.select("period", F.col("n").cast("bigint"),
                          F.row_number().over(Window.orderBy("period")).cast("int").alias("rank"))
 

@@ -11,6 +11,7 @@ from wardflow.functions.dates import parse_iso_date
 from wardflow.functions.text import clean_text
 from wardflow.operators.quality import union_all
 from wardflow.plans.common import SQL_CLEAN, SQL_ISO_DATE
+from wardflow.session import materialize
 from wardflow.sources.csv import load_csv_inferred
 from wardflow.sources.schemas import DIMENSIONS, SCHEMAS, key_column
 from wardflow.sources.tables import Tables, read_by_position, table_path
@@ -107,20 +108,19 @@ FACT_APPEND_SQL = "SELECT * FROM labtest"
 def merge_admission_versions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Merge a batch of the admission change feed into the stay store; return current stays.
 
-    The store keeps every distinct (a_id, updated_at) version it has seen, so the
-    merge is idempotent and order-free: replaying a batch, feeding batches in any
-    order or after a restart gives the same store.  The current-stays table holds,
-    per a_id, the latest version unchanged plus ``versions``, the number of
-    distinct versions.  Both tables are rewritten from a checkpointed result, never
-    while they are being read.
+    The store's version log keeps every distinct (a_id, updated_at) version seen and
+    only ever grows: a batch appends the versions the log does not hold yet, so
+    replaying a batch, feeding batches in any order or after a restart gives the
+    same log.  The current-stays table holds, per a_id, the latest version unchanged
+    plus ``versions``, the number of distinct versions, and is rebuilt from the log.
     """
-    cols = SCHEMAS["admission"].fieldNames()
-    incoming = check_columns(feed, SCHEMAS["admission"])
+    schema = SCHEMAS["admission"]
+    incoming = check_columns(feed, schema).distinct()
     if warehouse.exists("admission_versions"):
-        incoming = warehouse.read("admission_versions", SCHEMAS["admission"]).unionByName(incoming)
-    versions = incoming.select(*cols).distinct().checkpoint(eager=True)
-    warehouse.replace(versions, "admission_versions")
-    stored = warehouse.read("admission_versions", SCHEMAS["admission"])
+        known = warehouse.read("admission_versions", schema).select("a_id", "updated_at")
+        incoming = incoming.join(known, ["a_id", "updated_at"], "left_anti")
+    warehouse.append(materialize(incoming), "admission_versions", schema)
+    stored = warehouse.read("admission_versions", schema)
     by_stay = Window.partitionBy("a_id")
     current = (stored.withColumn("versions", F.count(F.lit(1)).over(by_stay))
                .withColumn("_rn", F.row_number().over(by_stay.orderBy(F.col("updated_at").desc())))

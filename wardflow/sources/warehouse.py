@@ -39,11 +39,21 @@ def check_columns(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 class Warehouse:
-    """A folder of warehouse tables: ``replace``, ``append`` and ``read`` by name."""
+    """A folder of warehouse tables: ``replace``, ``append`` and ``read`` by name.
 
-    def __init__(self, spark: SparkSession, root: str | None = None, job: str = "warehouse"):
+    Without a ``root`` the warehouse is a new folder made for this run, and its
+    tables may be replaced freely.  With a given ``root``, a table that already
+    existed before this run is replaced only when ``replace_existing`` is set; the
+    warehouse never removes data it was not told it owns.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, job: str = "warehouse",
+                 replace_existing: bool = False):
         self.spark = spark
+        self.fresh = root is None
         self.root = (root or run_folder(spark, job)).rstrip("/")
+        self.replace_existing = replace_existing
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -63,7 +73,12 @@ class Warehouse:
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the whole content of table ``name`` and return it read back."""
+        if (not self.fresh and not self.replace_existing and name not in self._written
+                and self.exists(name)):
+            raise FileExistsError(f"{self.path(name)} existed before this run; "
+                                  "pass replace_existing=True to replace it")
         df.write.mode("overwrite").parquet(self.path(name))
+        self._written.add(name)
         return self.read(name)
 
     def replace_all(self, tables: dict[str, DataFrame], parallel: int = 4) -> dict[str, DataFrame]:
@@ -82,4 +97,5 @@ class Warehouse:
         if schema is not None:
             df = check_columns(df, schema)
         df.write.mode("append").parquet(self.path(name))
+        self._written.add(name)
         return self.read(name, schema)
