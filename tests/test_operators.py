@@ -4,7 +4,6 @@ import datetime as dt
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from wardflow.functions.dates import clamp_stay, parse_iso_date, period_label
 from wardflow.functions.seeded import draw_positions, rand_choice, seeded_hash
