@@ -6,11 +6,11 @@ slice, a table with one row per slice holds the slice sizes, and a running sum o
 those few rows gives each slice its offset.  The slice table is as small as the
 number of slices, so it is broadcast safely.
 
-The sliced rows are persisted before they are used twice: range bounds come from
-sampling, and two independent plans of the same range repartition could cut the
-slices differently.  Both uses read the one cached plan, so one exchange (one set
-of bounds) defines the slices; a cached block lost with an executor is rebuilt
-through that same exchange, whose bounds are fixed, so it comes back identical.
+The sliced rows are checkpointed (``wardflow.session.materialize``) before they
+are used twice: range bounds come from sampling, and two independent plans of the
+same range repartition could cut the slices differently.  Both uses read the one
+checkpoint, so one set of bounds defines the slices, and a task retried after an
+executor loss re-reads the same durable slices.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
+
+from wardflow.session import materialize
 
 _SLICE, _POS = "_slice", "_pos"
 
@@ -31,8 +32,8 @@ def _slices(df: DataFrame, slices: int | None) -> int:
 
 
 def _materialized(df: DataFrame) -> DataFrame:
-    """Evaluate the sliced rows once for both of their uses (memory, spilling to disk)."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Evaluate the sliced rows once, durably, for both of their uses."""
+    return materialize(df)
 
 
 def _as_columns(order: Sequence[str | Column]) -> list[Column]:
