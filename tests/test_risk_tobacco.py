@@ -109,3 +109,16 @@ def test_mann_whitney_matches_brute_force(spark):
     u = sum(1.0 if x > y else 0.5 if x == y else 0.0 for x in a for y in b)
     assert (r.n_a, r.n_b) == (len(a), len(b))
     assert abs(r.u - u) < 1e-6
+
+
+def test_tobacco_study_equals_its_parts(spark, sf001):
+    study = {(r.analysis, r.survey_year, r.cohort, r.statistic): r.value
+             for r in tobacco.run_tobacco_trend_study(spark, sf001).collect()}
+    for r in tobacco.run_yearly_trend(spark, sf001).collect():
+        assert study[("yearly_trend", r.survey_year, r.school_level, "users")] == r.users
+        got = study[("yearly_trend", r.survey_year, r.school_level, "change")]
+        assert (got is None and r.change is None) or abs(got - r.change) < 1e-12
+    mw = tobacco.run_mann_whitney_u(spark, sf001).collect()[0]
+    assert study[("mann_whitney_u", None, None, "u")] == mw.u
+    anova = tobacco.run_one_way_anova(spark, sf001).collect()[0]
+    assert abs(study[("one_way_anova", None, None, "f")] - anova.f) < 1e-12

@@ -34,6 +34,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
@@ -49,14 +51,17 @@ def shared_dir(spark: SparkSession) -> str:
     loss of an executor.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext handle (Spark Connect)
+        context = None
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="wardflow-")
         spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path.rstrip("/")
 
 
