@@ -135,3 +135,62 @@ def test_history_equals_brute_force(spark, scale):
     t = Tables(spark, tables_dir)
     got = {tuple(r) for r in builds.build_history(t.labtest, t.doctor, t.nurse).collect()}
     assert got == want
+
+
+def _iso(text):
+    import re
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    try:
+        return dt.date.fromisoformat(text)
+    except ValueError:
+        return None
+
+
+def _brute_stays(tables_dir):
+    cumulative = [1, 4, 6, 8, 9, 10]
+    best = {}
+    for p_id, n_id, t_id, d_id, dept, test_date in brute_nurse_assignments(tables_dir):
+        if test_date is None:
+            continue
+        a = h("admission_lag", p_id, n_id) % 2
+        draw = h("stay_days", p_id, n_id) % 10
+        c = next(i for i, w in enumerate(cumulative) if draw < w)
+        b = h("discharge_lag", p_id, n_id) % 2
+        adm, dis = _clamp(test_date + dt.timedelta(days=a), test_date + dt.timedelta(days=b + c))
+        key = (adm, h("earliest", p_id, n_id), n_id)
+        if p_id not in best or key < best[p_id][0]:
+            best[p_id] = (key, (p_id, n_id, t_id, d_id, dept, adm, dis))
+    return [v for _, v in best.values()]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_admissions_equal_brute_force(spark, scale):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    room_dept = departments(tables_dir, "room", "room_id")
+    latest = {}
+    for r in rows(tables_dir, "admission"):
+        if r["a_id"] not in latest or r["updated_at"] > latest[r["a_id"]]["updated_at"]:
+            latest[r["a_id"]] = r
+    existing = []
+    for r in latest.values():
+        adm, dis = _iso(r["admission_date"]), _iso(r["discharge_date"])
+        if adm and dis and dis >= adm and r["room_id"] in room_dept:
+            existing.append((r["room_id"], adm, dis))
+    rooms_by_dept = {}
+    for room_id, dept in sorted(room_dept.items()):
+        rooms_by_dept.setdefault(dept, []).append(room_id)
+    built = []
+    for p_id, n_id, t_id, d_id, dept, adm, dis in _brute_stays(tables_dir):
+        counts = {}
+        for room_id, e_adm, e_dis in existing:
+            if room_dept[room_id] == dept and e_adm < dis and e_dis > adm:
+                counts[room_id] = counts.get(room_id, 0) + 1
+        free = [r for r in rooms_by_dept.get(dept, []) if counts.get(r, 0) < 3]
+        if free:
+            built.append((p_id, d_id, n_id, free[h("admission_room", p_id) % len(free)], adm, dis))
+    built.sort(key=lambda x: (h("admission_order", x[0]), x[0]))
+    want = {(i, *b) for i, b in enumerate(built, start=1)}
+    t = Tables(spark, tables_dir)
+    got = {tuple(r) for r in builds.build_admissions(t.labtest, t.doctor, t.nurse, t.room, t.admission).collect()}
+    assert got == want

@@ -97,3 +97,18 @@ def test_warehouse_replaces_existing_tables_only_with_consent(spark):
     again = Warehouse(spark, root, replace_existing=True)
     assert again.replace(spark.range(5), "t").count() == 5
     assert again.replace(spark.range(2), "t").count() == 2  # its own table, same run
+
+
+def test_lateness_ignores_session_time_zone(spark, sf0001):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        from wardflow.plans import operations
+        counts = {tuple(r) for r in jobs.department_day_counts(Tables(spark, sf0001).labtest,
+                                                                Tables(spark, sf0001).patient).collect()}
+        turnaround = {(r.department, r.month, r.late_share) for r in operations.run_lab_turnaround(spark, sf0001).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert counts == {tuple(r) for r in jobs.department_day_counts(Tables(spark, sf0001).labtest,
+                                                                  Tables(spark, sf0001).patient).collect()}
+    from wardflow.plans import operations
+    assert turnaround == {(r.department, r.month, r.late_share) for r in operations.run_lab_turnaround(spark, sf0001).collect()}

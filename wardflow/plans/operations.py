@@ -265,7 +265,8 @@ def lab_turnaround(labtest: DataFrame, patient: DataFrame, late_hours: int = 48)
     """
     tests = (labtest.where(F.col("test_date").isNotNull() & F.col("received_at").isNotNull())
              .select("t_id", "p_id", "test_date", "received_at").distinct())
-    hours = (F.unix_timestamp("received_at") - F.unix_timestamp(F.to_timestamp("test_date"))) / 3600.0
+    # epoch arithmetic keeps the day start at 00:00 UTC whatever the session time zone
+    hours = (F.unix_seconds("received_at") - F.unix_date("test_date").cast("bigint") * 86400) / 3600.0
     late = hours > (24 + late_hours)
     return (tests.join(patient_departments(patient), "p_id")
             .groupBy("department", F.trunc("test_date", "month").alias("month"))
