@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,14 @@ def interval_join(left: DataFrame, right: DataFrame, on: Sequence[str],
             .drop("_bucket", "_l_lo", "_r_lo"))
 
 
-def occupied_days(df: DataFrame, start: str, end: str, out: str = "day") -> DataFrame:
-    """One row per day a stay occupies: ``start <= day < end``; empty stays give none."""
-    days = F.sequence(F.col(start), F.date_sub(F.col(end), 1))
-    return df.where(F.col(end) > F.col(start)).withColumn(out, F.explode(days))
+def occupied_days(df: DataFrame, start: str, end: str, out: str = "day",
+                  first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """One row per day a stay occupies: ``start <= day < end``; empty stays give none.
+
+    ``first``/``last`` clip the days before they are generated, so a stay running
+    for years costs only the days of the reporting window.
+    """
+    lo = F.col(start) if first is None else F.greatest(F.col(start), F.lit(first))
+    hi = F.date_sub(F.col(end), 1)
+    hi = hi if last is None else F.least(hi, F.lit(last))
+    return df.where(F.col(end) > F.col(start)).where(lo <= hi).withColumn(out, F.explode(F.sequence(lo, hi)))

@@ -181,8 +181,8 @@ def room_occupancy_daily(admission: DataFrame, room: DataFrame, start: dt.date =
     """Daily census per cleaned room department over the period, zeros included:
     patients, rooms in use and rooms holding ``capacity`` or more stays."""
     rooms = room.select("room_id", clean_text("department").alias("department"))
-    days = (occupied_days(roomed_stays(admission).join(rooms, "room_id"), "adm", "dis")
-            .where(F.col("day").between(F.lit(start), F.lit(end))))
+    days = occupied_days(roomed_stays(admission).join(rooms, "room_id"), "adm", "dis",
+                         first=start, last=end)
     per_room = days.groupBy("department", "room_id", "day").agg(F.count(F.lit(1)).alias("n"))
     per_dept = per_room.groupBy("department", "day").agg(
         F.sum("n").alias("patients"), F.count(F.lit(1)).alias("rooms_used"),
