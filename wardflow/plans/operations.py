@@ -62,10 +62,13 @@ def doctor_workload(doctor: DataFrame, labtest: DataFrame, prescription: DataFra
                     admission: DataFrame, history: DataFrame) -> DataFrame:
     """Per doctor row: tests ordered, distinct patients tested, prescriptions, current
     admissions and notes.  Facts with a null or unknown doctor count nowhere."""
-    tests = labtest.where(F.col("d_id").isNotNull()).select("t_id", "d_id", "p_id").distinct()
+    # one shuffle by (d_id, p_id) serves the de-duplication and the per-pair count;
+    # per-doctor totals then combine map-side, so the on-call account is no hot spot
+    per_pair = (labtest.where(F.col("d_id").isNotNull()).select("t_id", "d_id", "p_id")
+                .repartition("d_id", "p_id").distinct()
+                .groupBy("d_id", "p_id").agg(F.count(F.lit(1)).alias("n")))
     parts = [
-        _count_by(tests, "d_id", "tests"),
-        _count_by(tests.select("d_id", "p_id").distinct(), "d_id", "patients"),
+        per_pair.groupBy("d_id").agg(F.sum("n").alias("tests"), F.count(F.lit(1)).alias("patients")),
         _count_by(prescription.select("d_id"), "d_id", "prescriptions"),
         _count_by(current_stays(admission.select("a_id", "updated_at", "d_id")), "d_id", "admissions"),
         _count_by(history.select("ph_id", "d_id").distinct(), "d_id", "notes"),
