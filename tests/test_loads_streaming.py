@@ -48,17 +48,17 @@ def test_upsert_is_order_free_and_idempotent(spark, odd):
     assert {tuple(r) for r in result.collect()} == whole
 
 
-def test_csv_round_trip_keeps_codes_as_text(spark, sf0001):
-    drug = Tables(spark, sf0001).drug
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_csv_round_trip_is_exact_and_keeps_codes_as_text(spark, scale):
+    drug = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).drug
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "drug")
     write_csv(drug, path)
+    typed = load_csv(spark, path, SCHEMAS["drug"])
+    assert typed.count() == drug.count()
+    assert typed.exceptAll(drug).count() == 0 and drug.exceptAll(typed).count() == 0
     inferred = load_csv_inferred(spark, path, ["loinc", "ndc_code"])
     assert dict(inferred.dtypes)["loinc"] == "string" and dict(inferred.dtypes)["ndc_code"] == "string"
     assert inferred.where("ndc_code LIKE '0%'").count() == drug.where("ndc_code LIKE '0%'").count()
-    typed = load_csv(spark, path, SCHEMAS["drug"])
-    assert sorted(map(tuple, typed.collect()), key=str) == sorted(
-        map(tuple, drug.na.fill("", ["loinc", "drug_name", "ndc_code", "result"]).collect()), key=str) or \
-        typed.count() == drug.count()
 
 
 def _split_feed(spark, src_dir, name, parts, key):
@@ -112,3 +112,30 @@ def test_lateness_ignores_session_time_zone(spark, sf0001):
                                                                   Tables(spark, sf0001).patient).collect()}
     from wardflow.plans import operations
     assert turnaround == {(r.department, r.month, r.late_share) for r in operations.run_lab_turnaround(spark, sf0001).collect()}
+
+
+def test_typed_csv_binds_by_position_despite_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    path = os.path.join(folder, "room.csv")
+    with open(path, "w", newline="") as f:
+        # a room export whose third header is misspelled, with Windows line ends
+        f.write("RoomID,Floornumber,Roomnuumber,Department\r\n1,1,1,Nephrology\r\n2,1,2,Internal Medicine\r\n")
+    rows = load_csv(spark, path, SCHEMAS["room"]).collect()
+    assert [tuple(r) for r in rows] == [(1, 1, 1, "Nephrology"), (2, 1, 2, "Internal Medicine")]
+    with open(os.path.join(folder, "bad.csv"), "w") as f:
+        f.write("RoomID,Floornumber,Roomnuumber,Department\nx,1,1,Nephrology\n")
+    with pytest.raises(Exception):
+        load_csv(spark, os.path.join(folder, "bad.csv"), SCHEMAS["room"]).collect()
+
+
+def test_position_load_rejects_a_column_of_the_wrong_type(spark, sf0001):
+    from wardflow.sources.tables import read_by_position
+    bad = Tables(spark, sf0001).room.withColumn("floor_number", F.col("floor_number").cast("string"))
+    path = os.path.join(tempfile.mkdtemp(prefix="room-"), "room.parquet")
+    bad.write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_by_position(spark, path, SCHEMAS["room"])
+    renamed = Tables(spark, sf0001).room.toDF("a", "b", "c", "d")
+    path2 = os.path.join(tempfile.mkdtemp(prefix="room-"), "room.parquet")
+    renamed.write.parquet(path2)
+    assert read_by_position(spark, path2, SCHEMAS["room"]).columns == SCHEMAS["room"].fieldNames()

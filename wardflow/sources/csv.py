@@ -35,5 +35,11 @@ def load_csv_inferred(spark: SparkSession, path: str, text_columns: Iterable[str
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Export a table as CSV with a header line."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Export a table as CSV with a header line, values exactly as stored.
+
+    The CSV writer trims leading and trailing spaces unless told otherwise, which
+    would silently change values such as a padded drug name; both are kept.
+    """
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
