@@ -119,3 +119,23 @@ def test_warehouse_build_writes_every_table(spark, sf0001):
     assert set(rows) == {"patient", "doctor", "nurse", "room", "test_catalog", "labtest", "prescription", "drug",
                          "admission", "history"}
     assert rows["labtest"] > 0 and rows["history"] > 0
+
+
+def test_warehouse_build_equals_its_steps(spark, odd):
+    import tempfile
+    from wardflow.sources.warehouse import Warehouse
+    t = Tables(spark, odd)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="warehouse-"))
+    builds.hospital_warehouse_build(t, wh).collect()
+    lab = wh.read("labtest")
+    assert lab.exceptAll(builds.build_lab_tests(t.patient, t.doctor, t.test_catalog)).count() == 0
+    assert builds.build_lab_tests(t.patient, t.doctor, t.test_catalog).exceptAll(lab).count() == 0
+    catalog = wh.read("test_catalog")
+    for name, expected in [("prescription", builds.build_prescriptions(lab, catalog)),
+                           ("drug", builds.build_drugs(lab, catalog)),
+                           ("history", builds.build_history(lab, wh.read("doctor"), wh.read("nurse")))]:
+        got = wh.read(name)
+        assert got.count() == expected.count() and got.exceptAll(expected).count() == 0, name
+    departments = {r.department for r in wh.read("patient").select("department").distinct().collect()}
+    assert all(d is None or d == d.strip(" ") and "\r" not in d and "\n" not in d and "\t" not in d
+               for d in departments)
