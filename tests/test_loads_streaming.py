@@ -139,3 +139,19 @@ def test_position_load_rejects_a_column_of_the_wrong_type(spark, sf0001):
     path2 = os.path.join(tempfile.mkdtemp(prefix="room-"), "room.parquet")
     renamed.write.parquet(path2)
     assert read_by_position(spark, path2, SCHEMAS["room"]).columns == SCHEMAS["room"].fieldNames()
+
+
+def test_admission_feed_stream_survives_restart(spark, odd):
+    import shutil
+    feed = _split_feed(spark, odd, "admission", 3, "updated_at")
+    tables = tempfile.mkdtemp(prefix="tables-")
+    os.makedirs(f"{tables}/admission.parquet")
+    folders = jobs.StreamFolders(f"{tables}/out", f"{tables}/ck")
+    for i in range(3):
+        # change-feed files arrive between runs; each run resumes from its progress
+        for f in os.listdir(f"{feed}/chunk{i}"):
+            if f.endswith(".parquet"):
+                shutil.copy(f"{feed}/chunk{i}/{f}", f"{tables}/admission.parquet/chunk{i}-{f}")
+        got = jobs.run_admission_feed_stream(spark, tables, folders)
+    assert_same_rows(got.select("a_id", "p_id", "d_id", "n_id", "room_id", "admission_date", "discharge_date",
+                                "updated_at", "versions"), odd, loads.ADMISSION_UPSERT_SQL)
