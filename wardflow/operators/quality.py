@@ -25,17 +25,22 @@ def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
                     F.col("rows").cast("bigint"), F.col("distinct_rows").cast("bigint")))
 
 
-def orphan_references(child: DataFrame, child_key: str, column: str, parent: DataFrame,
-                      parent_key: str, name: str) -> DataFrame:
-    """Distinct (child key, value) pairs whose non-null ``column`` matches no parent key.
-
-    Columns: fk_name, child_id, missing_value.
+def orphan_references(refs: DataFrame, parents: DataFrame) -> DataFrame:
+    """Distinct reference rows whose value matches no key of the referenced table.
+
+    ``refs`` holds (fk_name, parent, child_id, missing_value) for any number of
+    references stacked together, ``parents`` holds (parent, missing_value) for the
+    referenced tables' keys.  The distinct referenced values (map-side
+    de-duplicated, so a value used by a third of the rows costs one row per task)
+    are checked against the keys first; only rows pointing at a missing value are
+    then kept, by a semi-join against that usually tiny set, so the fact rows are
+    never shuffled by value.  Columns: fk_name, child_id, missing_value.
     """
-    refs = child.where(F.col(column).isNotNull()).select(
-        F.col(child_key).alias("child_id"), F.col(column).alias("missing_value"))
-    parents = parent.select(F.col(parent_key).alias("missing_value"))
-    return (refs.join(parents, "missing_value", "left_anti").distinct()
-            .select(F.lit(name).alias("fk_name"), "child_id", "missing_value"))
+    refs = refs.where(F.col("missing_value").isNotNull())
+    values = refs.select("fk_name", "parent", "missing_value").distinct()
+    missing = values.join(parents, ["parent", "missing_value"], "left_anti")
+    return (refs.join(missing, ["fk_name", "parent", "missing_value"], "left_semi")
+            .select("fk_name", "child_id", "missing_value").distinct())
 
 
 def length_violations(df: DataFrame, limits: dict[str, int], table_name: str) -> DataFrame:

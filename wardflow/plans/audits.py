@@ -40,11 +40,21 @@ PRIMARY_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_pk_sql(n) for n in KEYED_TABLES)
 
 
 def foreign_key_audit(tables: Tables) -> DataFrame:
-    """Distinct fact rows whose reference to a dimension key matches no row."""
-    return union_all([
-        orphan_references(getattr(tables, child), key_column(child), column,
-                          getattr(tables, parent), parent_key, f"{child}.{column}")
-        for child, column, parent, parent_key in FOREIGN_KEYS])
+    """Distinct fact rows whose reference to a dimension key matches no row.
+
+    All twelve references are stacked into one table and checked in one pass.
+    """
+    refs = union_all([
+        getattr(tables, child).select(F.lit(f"{child}.{column}").alias("fk_name"),
+                                      F.lit(parent).alias("parent"),
+                                      F.col(key_column(child)).alias("child_id"),
+                                      F.col(column).alias("missing_value"))
+        for child, column, parent, _ in FOREIGN_KEYS])
+    parent_names = sorted({(parent, key) for _, _, parent, key in FOREIGN_KEYS})
+    parents = union_all([getattr(tables, parent).select(F.lit(parent).alias("parent"),
+                                                        F.col(key).alias("missing_value"))
+                         for parent, key in parent_names])
+    return orphan_references(refs, parents)
 
 
 FOREIGN_KEY_AUDIT_SQL = "\nUNION ALL\n".join(
