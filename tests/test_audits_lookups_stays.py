@@ -40,3 +40,24 @@ def test_matches_reference_sql(spark, tables_dir, job, sql):
 
 def test_readmissions_match_reference_sql(spark, tables_dir):
     assert_same_rows(s.run_readmissions_30_day(spark, tables_dir), tables_dir, s.READMISSIONS_30_DAY_SQL)
+
+
+def test_readmissions_edge_cases(spark):
+    import datetime as dt
+    t0 = dt.datetime(2025, 1, 1)
+    adm = ("a_id bigint, p_id bigint, d_id bigint, n_id bigint, room_id bigint, admission_date string, "
+           "discharge_date string, updated_at timestamp")
+    # made-up stays: a zero-length stay alone on its day, a pair of zero-length stays on one day,
+    # a readmission exactly 30 days later, one 31 days later
+    rows = [(1, 1, None, None, None, "2025-01-05", "2025-01-05", t0),
+            (2, 2, None, None, None, "2025-01-06", "2025-01-06", t0),
+            (3, 2, None, None, None, "2025-01-06", "2025-01-06", t0),
+            (4, 3, None, None, None, "2025-01-01", "2025-01-03", t0),
+            (5, 3, None, None, None, "2025-02-02", "2025-02-04", t0),
+            (6, 4, None, None, None, "2025-01-01", "2025-01-03", t0),
+            (7, 4, None, None, None, "2025-02-03", "2025-02-04", t0)]
+    patients = spark.createDataFrame([(p, "n", 1, "F", None, "Nephrology") for p in (1, 2, 3, 4)],
+                                     "p_id bigint, name string, age int, gender string, birth_date string, department string")
+    got = {(r.month, r.discharges, r.readmissions)
+           for r in s.readmissions_30_day(spark.createDataFrame(rows, adm), patients).collect()}
+    assert got == {(dt.date(2025, 1, 1), 5, 3), (dt.date(2025, 2, 1), 2, 0)}

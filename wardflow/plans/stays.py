@@ -253,18 +253,22 @@ def readmissions_30_day(admission: DataFrame, patient: DataFrame, days: int = 30
 
     Among valid current stays, a stay counts as readmitted when another stay of the
     same patient is admitted on or after its discharge and at most ``days`` days
-    later.  The check is a bucketed range join on p_id (each discharge window is
-    paired only with admissions in the same weeks), so a patient with a very long
-    history is spread over many buckets instead of one window task.
+    later.  Admissions are first counted per (patient, day), so each discharge
+    window meets at most ``days + 1`` admission days through a bucketed range join:
+    the work stays linear even for a patient holding a large share of all stays.
+    A zero-length stay does not count its own admission.
     Columns: department, month, discharges, readmissions, readmission_rate.
     """
     stays = valid_stays(admission.select("a_id", "updated_at", "p_id", "admission_date", "discharge_date"))
-    windows = stays.select("a_id", "p_id", F.col("dis").alias("w_start"),
-                           F.date_add("dis", days + 1).alias("w_end"))
-    admits = stays.select(F.col("a_id").alias("next_id"), "p_id", F.col("adm").alias("next_adm"),
-                          F.date_add("adm", 1).alias("next_end"))
-    readmitted = (interval_join(windows, admits, ["p_id"], ("w_start", "w_end"), ("next_adm", "next_end"))
-                  .where(F.col("next_id") != F.col("a_id")).select("a_id").distinct()
+    windows = stays.select("a_id", "p_id", "dis", F.col("dis").alias("w_start"),
+                           F.date_add("dis", days + 1).alias("w_end"),
+                           (F.col("adm") == F.col("dis")).alias("zero_length"))
+    admit_days = (stays.groupBy("p_id", F.col("adm").alias("next_adm"))
+                  .agg(F.count(F.lit(1)).alias("admits"))
+                  .withColumn("next_end", F.date_add("next_adm", 1)))
+    own = F.when(F.col("zero_length") & (F.col("next_adm") == F.col("dis")), 1).otherwise(0)
+    readmitted = (interval_join(windows, admit_days, ["p_id"], ("w_start", "w_end"), ("next_adm", "next_end"))
+                  .where(F.col("admits") - own >= 1).select("a_id").distinct()
                   .withColumn("readmitted", F.lit(1)))
     return (stays.select("a_id", "p_id", "dis").join(readmitted, "a_id", "left")
             .join(patient_departments(patient), "p_id")
