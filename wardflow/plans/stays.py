@@ -139,8 +139,13 @@ def roomed_stays(admission: DataFrame) -> DataFrame:
             .where(F.col("room_id").isNotNull()).select("a_id", "room_id", "adm", "dis"))
 
 
-def overlapping_stays(admission: DataFrame, bucket_days: int = 7) -> DataFrame:
-    """Every unordered pair of different current stays sharing a room at the same time."""
+def overlapping_stays(admission: DataFrame, bucket_days: int = 1) -> DataFrame:
+    """Every unordered pair of different current stays sharing a room at the same time.
+
+    Stays are matched on (room, day): two stays are compared only when they share a
+    day, so a very busy room costs in proportion to its overlapping pairs (the
+    result itself), not to every pair of stays in a week.
+    """
     stays = roomed_stays(admission)
     left = stays.select(F.col("a_id").alias("a_id_1"), "room_id", F.col("adm").alias("adm_1"),
                         F.col("dis").alias("dis_1"))
