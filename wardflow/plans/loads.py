@@ -3,13 +3,14 @@ typed appends of lab results and the admission change-feed merge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.functions.dates import parse_iso_date
 from wardflow.functions.text import clean_text
 from wardflow.operators.quality import union_all
+from wardflow.operators.versions import latest_version
 from wardflow.plans.common import SQL_CLEAN, SQL_ISO_DATE
 from wardflow.session import materialize
 from wardflow.sources.csv import load_csv_inferred
@@ -115,17 +116,18 @@ def merge_admission_versions(warehouse: Warehouse, feed: DataFrame) -> DataFrame
     plus ``versions``, the number of distinct versions, and is rebuilt from the log.
     """
     schema = SCHEMAS["admission"]
+    cols = schema.fieldNames()
     incoming = check_columns(feed, schema).distinct()
     if warehouse.exists("admission_versions"):
         known = warehouse.read("admission_versions", schema).select("a_id", "updated_at")
         incoming = incoming.join(known, ["a_id", "updated_at"], "left_anti")
     warehouse.append(materialize(incoming), "admission_versions", schema)
     stored = warehouse.read("admission_versions", schema)
-    by_stay = Window.partitionBy("a_id")
-    current = (stored.withColumn("versions", F.count(F.lit(1)).over(by_stay))
-               .withColumn("_rn", F.row_number().over(by_stay.orderBy(F.col("updated_at").desc())))
-               .where("_rn = 1").drop("_rn"))
-    return warehouse.replace(current, "current_stays")
+    # both halves combine map-side (a partial count, a partial top-1), so a stay with
+    # a very long version history is never sorted in one task
+    versions = stored.groupBy("a_id").agg(F.count(F.lit(1)).alias("versions"))
+    current = latest_version(stored, ["a_id"], "updated_at").join(versions, "a_id")
+    return warehouse.replace(current.select(*cols, "versions"), "current_stays")
 
 
 ADMISSION_UPSERT_SQL = """
