@@ -62,3 +62,18 @@ def test_per_doctor_cap_is_limited_before_the_shuffle(spark, sf0001):
 def test_patient_sketch_ships_sketches(spark, sf0001):
     plan = plan_text(operations.run_monthly_patients_tested_approx(spark, sf0001))
     assert "hll_sketch_agg" in plan
+
+
+@pytest.mark.parametrize("job", [stays.run_first_admission_per_patient, stays.run_current_inpatients,
+                                 builds.run_stay_dates_derive, draws.run_random_test_per_patient],
+                         ids=lambda j: j.__name__)
+def test_per_key_picks_are_limited_before_the_shuffle(spark, sf0001, job):
+    plan = plan_text(job(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_interval_joins_are_equi_joins(spark, sf0001):
+    for job in (stays.run_overlapping_stays, rooms.run_full_rooms, stays.run_readmissions_30_day):
+        plan = plan_text(job(spark, sf0001))
+        assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+        assert "NestedLoop" not in plan and "CartesianProduct" not in plan
