@@ -23,3 +23,18 @@ def test_department_percents_add_up(spark, sf001):
     assert rows
     for r in rows:
         assert abs(r.positive_pct + r.negative_pct - 100) <= 0.1 + 1e-9
+
+
+def test_refresh_writes_the_five_tables(spark, sf0001):
+    import tempfile
+    from wardflow.sources.tables import Tables
+    from wardflow.sources.warehouse import Warehouse
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="dash-"))
+    d.dashboard_refresh(Tables(spark, sf0001), wh).collect()
+    for name, job in [("department_test_results", d.run_department_test_results),
+                      ("drug_distribution", d.run_drug_distribution),
+                      ("recent_notes_tagged", d.run_recent_notes_tagged),
+                      ("visit_type_counts", d.run_visit_type_counts),
+                      ("admissions_by_period", d.run_admissions_by_period)]:
+        written, fresh = wh.read(name), job(spark, sf0001)
+        assert written.count() == fresh.count() and written.exceptAll(fresh).count() == 0, name

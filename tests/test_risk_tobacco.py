@@ -122,3 +122,23 @@ def test_tobacco_study_equals_its_parts(spark, sf001):
     assert study[("mann_whitney_u", None, None, "u")] == mw.u
     anova = tobacco.run_one_way_anova(spark, sf001).collect()[0]
     assert abs(study[("one_way_anova", None, None, "f")] - anova.f) < 1e-12
+
+
+def test_batch_and_stream_write_scores_and_quarantine(spark, odd):
+    import tempfile
+    from wardflow.sources.tables import Tables
+    from wardflow.sources.warehouse import Warehouse
+    from wardflow.streaming import jobs
+    responses = Tables(spark, odd).responses
+    invalid = {r.response_id for r in risk.assess(responses).where("size(errors) > 0").collect()}
+    assert invalid
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="risk-"))
+    risk.risk_assessment(responses, wh)
+    quarantine = wh.read("risk_quarantine")
+    assert {r.response_id for r in quarantine.collect()} == invalid
+    assert {"q4", "q10", "errors"} <= set(quarantine.columns)
+    assert wh.read("risk_scores").where("size(errors) > 0").count() == 0
+    folders = jobs.StreamFolders.fresh(spark, "risk-test")
+    jobs.run_risk_scoring_stream(spark, odd, folders)
+    streamed = spark.read.parquet(f"{folders.output}/risk_quarantine")
+    assert {r.response_id for r in streamed.collect()} == invalid
