@@ -155,3 +155,21 @@ def test_admission_feed_stream_survives_restart(spark, odd):
         got = jobs.run_admission_feed_stream(spark, tables, folders)
     assert_same_rows(got.select("a_id", "p_id", "d_id", "n_id", "room_id", "admission_date", "discharge_date",
                                 "updated_at", "versions"), odd, loads.ADMISSION_UPSERT_SQL)
+
+
+def test_department_counts_survive_restarts(spark, odd):
+    import shutil
+    feed = _split_feed(spark, odd, "labtest", 3, "t_id")
+    tables = tempfile.mkdtemp(prefix="tables-")
+    os.makedirs(f"{tables}/labtest.parquet")
+    shutil.copy(os.path.join(odd, "patient.parquet"), f"{tables}/patient.parquet")
+    folders = jobs.StreamFolders(f"{tables}/out", f"{tables}/ck")
+    for i in range(3):
+        # lab results arrive between runs; the last run also re-delivers the first
+        # chunk, so resent copies of those tests arrive two runs after the originals
+        for chunk in ([i, 0] if i == 2 else [i]):
+            for f in os.listdir(f"{feed}/chunk{chunk}"):
+                if f.endswith(".parquet"):
+                    shutil.copy(f"{feed}/chunk{chunk}/{f}", f"{tables}/labtest.parquet/run{i}-chunk{chunk}-{f}")
+        got = jobs.run_department_results_stream(spark, tables, folders)
+    assert_same_rows(got, odd, jobs.DEPARTMENT_RESULTS_STREAM_SQL)
