@@ -78,10 +78,12 @@ def test_stream_restart_neither_loses_nor_repeats(spark, odd):
     os.makedirs(f"{tables}/labtest.parquet")
     folders = jobs.StreamFolders(f"{tables}/out", f"{tables}/ck")
     for i in range(4):
-        # files arrive between runs; each run resumes from the saved progress
-        for f in os.listdir(f"{feed}/chunk{i}"):
-            if f.endswith(".parquet"):
-                shutil.copy(f"{feed}/chunk{i}/{f}", f"{tables}/labtest.parquet/chunk{i}-{f}")
+        # files arrive between runs; each run resumes from the saved progress, and the
+        # last run re-delivers the first chunk, so its copies arrive three runs later
+        for chunk in ([i, 0] if i == 3 else [i]):
+            for f in os.listdir(f"{feed}/chunk{chunk}"):
+                if f.endswith(".parquet"):
+                    shutil.copy(f"{feed}/chunk{chunk}/{f}", f"{tables}/labtest.parquet/run{i}-chunk{chunk}-{f}")
         got = jobs.run_labtest_stream_ingest(spark, tables, folders)
     expected = Tables(spark, odd).labtest.distinct()
     assert got.count() == expected.count() == got.select("t_id").distinct().count()
