@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -13,8 +12,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app_name="wardflow-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wardflow-tests-"))
     yield session
 
 

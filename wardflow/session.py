@@ -16,7 +16,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
                   app_name: str = "wardflow") -> SparkSession:
     """Build (or reuse) a local session configured the way the jobs expect.
 
-    UTC session time zone, adaptive execution with skew-join splitting, no web UI.
+    UTC session time zone, adaptive execution with skew-join splitting, no web UI, and
+    a private checkpoint folder when Spark's own defaults name none.
     On a cluster, configure the session through the cluster's own launcher instead.
     """
     if shuffle_partitions is None:
@@ -39,27 +40,28 @@ def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.conf.get(CHECKPOINT_CONF, None) and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardflow-"))
     return spark
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints, job outputs and stream progress.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and the session runs in
-    local mode, a fresh private folder is created and registered; on a cluster an
-    unset value is an error, because a machine-local folder would not survive the
-    loss of an executor.
+    This is ``spark.checkpoint.dir``, or the folder given to
+    ``SparkContext.setCheckpointDir`` where that setting is unset (``local_session``
+    does so).  With neither, the job fails: a machine-local folder chosen here would
+    not survive the loss of an executor.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     try:
         context = spark.sparkContext
     except Exception:  # sessions without a local SparkContext handle (Spark Connect)
         context = None
+    if not path and context is not None:
+        path = context.getCheckpointDir()
     if not path:
-        if context is None or not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-        path = tempfile.mkdtemp(prefix="wardflow-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
     if context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return path.rstrip("/")
@@ -83,3 +85,13 @@ def materialize(df: DataFrame) -> DataFrame:
     done = cached.checkpoint(eager=True)
     cached.unpersist()
     return done
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    The compact form of ``materialize`` for tables that several later steps read.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
