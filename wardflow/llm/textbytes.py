@@ -107,14 +107,14 @@ class Block:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
-           limit: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, Block]]:
-    """Cut batches into slices of about ``limit`` text bytes, each with its ``Block``."""
+           limit: int = BLOCK_BYTES, rows: int = 10_000) -> Iterator[tuple[pa.RecordBatch, Block]]:
+    """Cut batches into slices of about ``limit`` text bytes and at most ``rows`` texts, each with its ``Block``."""
     for batch in batches:
         whole = Block(batch.column(column))
         at = 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(whole.edges, whole.edges[at] + limit, "right")) - 1)
-            part = batch.slice(at, min(end, batch.num_rows) - at)
+            part = batch.slice(at, min(end, at + rows, batch.num_rows) - at)
             yield part, Block(part.column(column))
             at += part.num_rows
 
