@@ -95,3 +95,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now.
+
+    Spark deletes them once the driver's JVM has collected the plans that made them, which
+    an idle driver may put off for half an hour.  Long jobs call this between steps.
+    """
+    spark.sparkContext._jvm.System.gc()
