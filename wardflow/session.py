@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -100,7 +101,9 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now.
 
-    Spark deletes them once the driver's JVM has collected the plans that made them, which
-    an idle driver may put off for half an hour.  Long jobs call this between steps.
+    Spark deletes them once the driver has collected the plans that made them, first in
+    Python and then in its JVM, which an idle driver may put off for half an hour.  Long
+    jobs call this between steps.
     """
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
