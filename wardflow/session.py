@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,4 +107,5 @@ def release_shuffles(spark: SparkSession) -> None:
     jobs call this between steps.
     """
     gc.collect()
+    time.sleep(2)  # the bridge to the JVM passes released objects on once a second
     spark.sparkContext._jvm.System.gc()
