@@ -83,11 +83,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     tokens = distinct.select("at", _tokens(F.col("line"), rarity).alias("tokens")).withColumn("n", F.size("tokens"))
     prefix = F.slice("tokens", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1)
     rare = stored(tokens.select("at", "n", F.posexplode(prefix).alias("pos", "token")), "rare-words")
-    leaders = rare.groupBy("token").agg(F.min(F.struct("at", "n", "pos")).alias("first"), F.count(F.lit(1)).alias("lines")) \
-        .filter("lines > 1").select("token", "first.*")
-    led = stored(_verified(_candidates(rare, leaders, similarity), distinct, similarity), "led-lines")
+    several = rare.groupBy("token").count().filter("count > 1").select("token")
+    shared = stored(rare.join(several, "token", "left_semi"), "shared-words")
+    release_shuffles(docs.sparkSession)
+    leaders = shared.groupBy("token").agg(F.min(F.struct("at", "n", "pos")).alias("first")).select("token", "first.*")
+    led = stored(_verified(_candidates(shared, leaders, similarity), distinct, similarity), "led-lines")
     release_shuffles(docs.sparkSession)
-    shared = rare.join(leaders.select("token"), "token", "left_semi")
     open_ones = shared.join(led, "at", "left_anti")
     rest = _verified(_candidates(open_ones, shared, similarity), distinct, similarity)
     similar = led.unionAll(rest).distinct().select("at", F.lit(True).alias("similar"))
