@@ -106,6 +106,7 @@ def release_shuffles(spark: SparkSession) -> None:
     Python and then in its JVM, which an idle driver may put off for half an hour.  Long
     jobs call this between steps.
     """
-    gc.collect()
-    time.sleep(2)  # the bridge to the JVM passes released objects on once a second
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # the first collection frees what still holds the shuffles
+        gc.collect()
+        time.sleep(1.5)  # the bridge to the JVM passes released objects on once a second
+        spark.sparkContext._jvm.System.gc()
