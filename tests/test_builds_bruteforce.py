@@ -175,7 +175,7 @@ def test_admissions_equal_brute_force(spark, scale):
     existing = []
     for r in latest.values():
         adm, dis = _iso(r["admission_date"]), _iso(r["discharge_date"])
-        if adm and dis and dis >= adm and r["room_id"] in room_dept:
+        if adm and dis and r["room_id"] in room_dept:
             existing.append((r["room_id"], adm, dis))
     rooms_by_dept = {}
     for room_id, dept in sorted(room_dept.items()):

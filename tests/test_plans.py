@@ -23,7 +23,7 @@ JOBS = [
     stays.run_parse_admission_dates, stays.run_clamp_stay_dates, stays.run_stay_length_distribution,
     stays.run_length_of_stay_by_department, stays.run_first_admission_per_patient, stays.run_current_inpatients,
     stays.run_overlapping_stays, stays.run_room_over_capacity_days, stays.run_room_occupancy_daily,
-    rooms.run_full_rooms, rooms.run_available_rooms,
+    rooms.run_full_rooms_by_dates, rooms.run_available_rooms,
     draws.run_random_test_per_patient, draws.run_tests_capped_per_doctor, draws.run_dense_surrogate_keys,
     draws.run_shuffled_surrogate_keys, draws.run_random_sample_tests, draws.run_prescription_page,
     risk.run_risk_band_summary, tobacco.run_yearly_trend, tobacco.run_mann_whitney_u,
@@ -73,7 +73,7 @@ def test_per_key_picks_are_limited_before_the_shuffle(spark, sf0001, job):
 
 
 def test_interval_joins_are_equi_joins(spark, sf0001):
-    for job in (stays.run_overlapping_stays, rooms.run_full_rooms, stays.run_readmissions_30_day):
+    for job in (stays.run_overlapping_stays, rooms.run_full_rooms_by_dates, stays.run_readmissions_30_day):
         plan = plan_text(job(spark, sf0001))
         assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
         assert "NestedLoop" not in plan and "CartesianProduct" not in plan

@@ -207,7 +207,8 @@ def build_admissions(labtest: DataFrame, doctor: DataFrame, nurse: DataFrame, ro
     stays = materialize(derive_stay_dates(nurse_assignments(labtest, doctor, nurse, seed), seed))
     requests = stays.select("p_id", "department", F.col("admission_date").alias("adm"),
                             F.col("discharge_date").alias("dis"))
-    rooms = assign_rooms(requests, room, existing_stays(admission, room), "p_id", capacity, seed,
+    rooms = assign_rooms(requests, room, existing_stays(admission, room, in_order_only=False),
+                         "p_id", capacity, seed,
                          "admission_room")
     built = stays.join(rooms, "p_id")
     return (with_shuffled_id(built, ["p_id"], seed, "admission_order", "a_id")
@@ -218,9 +219,9 @@ def build_history(labtest: DataFrame, doctor: DataFrame, nurse: DataFrame, seed:
                   cap: int = CAP, start: dt.date = PERIOD_START, days: int = DRAW_DAYS) -> DataFrame:
     """Visit history: ``cap`` random tests per doctor, each drawn by up to ``cap``
     same-department nurses, with a weighted visit type and a date; ph_id 1..N."""
-    tests = (distinct_tests(labtest.where(F.col("d_id").isNotNull()).select("t_id", "p_id", "d_id"))
-             .join(doctor.select("d_id", clean_text("department").alias("department")), "d_id"))
-    kept = keep_random_per_group(tests, ["d_id"], cap, ["t_id"], seed, "history_test")
+    tests = distinct_tests(labtest.where(F.col("d_id").isNotNull()).select("t_id", "p_id", "d_id"))
+    kept = keep_random_per_group(tests, ["d_id"], cap, ["t_id"], seed, "history_test") \
+        .join(doctor.select("d_id", clean_text("department").alias("department")), "d_id")
     drawn = draw_per_drawer(kept.where(F.col("department").isNotNull()), _with_department(nurse, "n_id"),
                             "department", ["t_id"], "n_id", cap, seed, "history_nurse")
     keys = ["t_id", "n_id"]
@@ -256,9 +257,8 @@ def hospital_warehouse_build(tables: Tables, warehouse: Warehouse, seed: int = S
                                                 seed), "labtest")
     with ThreadPoolExecutor(max_workers=1) as pool:
         # the admission build is the longest step; it runs beside the other three
-        admissions = pool.submit(lambda: warehouse.append(admission_rows(build_admissions(
-            labtest, dims["doctor"], dims["nurse"], dims["room"], tables.admission, seed)),
-            "admission", SCHEMAS["admission"]))
+        admissions = pool.submit(lambda: warehouse.replace(admission_rows(build_admissions(
+            labtest, dims["doctor"], dims["nurse"], dims["room"], tables.admission, seed)), "admission"))
         facts = warehouse.replace_all({
             "prescription": build_prescriptions(labtest, dims["test_catalog"], seed),
             "drug": build_drugs(labtest, dims["test_catalog"], seed),

@@ -3,6 +3,8 @@ typed appends of lab results and the admission change-feed merge."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,7 +15,7 @@ from wardflow.operators.quality import union_all
 from wardflow.operators.versions import latest_version
 from wardflow.plans.common import SQL_CLEAN, SQL_ISO_DATE
 from wardflow.session import materialize
-from wardflow.sources.csv import load_csv_inferred
+from wardflow.sources.csv import load_csv, load_csv_inferred
 from wardflow.sources.schemas import DIMENSIONS, SCHEMAS, key_column
 from wardflow.sources.tables import Tables, read_by_position, table_path
 from wardflow.sources.warehouse import Warehouse, check_columns
@@ -89,6 +91,20 @@ def inferred_schema_report(spark: SparkSession, exports: dict[str, str],
     return union_all(parts)
 
 
+def typed_csv_load(spark: SparkSession, exports: dict[str, str], warehouse: Warehouse) -> DataFrame:
+    """Load dimension CSV files with their declared types into warehouse tables.
+
+    ``exports`` maps table names to CSV folders.  Returns every loaded row in one layout:
+    table_name, id, name and the other columns, null where a table lacks them.
+    """
+    tables = warehouse.replace_all({name: load_csv(spark, path, SCHEMAS[name]) for name, path in exports.items()})
+    parts = [df.withColumnsRenamed({df.columns[0]: "id", "test_name": "name"}).withColumn("table_name", F.lit(name))
+             for name, df in tables.items()]
+    columns = [F.col(c) for c in ("table_name", "id", "name", "age", "gender", "birth_date", "department", "contact",
+                                  "floor_number", "room_number", "loinc")]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*columns)
+
+
 def fact_append(batch: DataFrame, warehouse: Warehouse, target: str = "labtest",
                 schema: StructType = SCHEMAS["labtest"]) -> DataFrame:
     """Append ``batch`` to the typed table ``target`` through its column list.
