@@ -69,7 +69,8 @@ def test_later_pages_continue(spark, sf001):
     presc = Tables(spark, sf001).prescription
     first = draws.prescription_page(presc, 0, 7).collect()
     second = draws.prescription_page(presc, 7, 7).collect()
-    deep = draws.prescription_page(presc, draws.TOP_K_PAGE_LIMIT, 3).collect()
+    keys = sorted(r.r_id for r in presc.select("r_id").collect())
+    deep = draws.prescription_page(presc, len(keys) - 5, 3).collect()
     assert [r.position for r in first + second] == list(range(1, 15))
     assert first[-1].r_id < second[0].r_id
-    assert deep == []
+    assert [(r.position, r.r_id) for r in deep] == [(len(keys) - 4 + i, keys[i - 5]) for i in range(3)]

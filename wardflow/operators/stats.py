@@ -38,18 +38,25 @@ def mann_whitney(df: DataFrame, group: str, value: str, a: str, b: str) -> DataF
     counts = (df.where(g.isin(a, b) & F.col(value).isNotNull())
               .groupBy(value)
               .agg(F.count_if(g == a).alias("na"), F.count_if(g == b).alias("nb"))
-              .withColumn("t", F.col("na") + F.col("nb")))
+              .select(value, "na", "nb"))
+    return mann_whitney_of_counts(counts, value)
+
+
+def mann_whitney_of_counts(counts: DataFrame, value: str) -> DataFrame:
+    """The rank-sum test from the rows ``na`` and ``nb`` that each group has per distinct value."""
+    counts = counts.withColumn("t", F.col("na") + F.col("nb"))
     ranked = with_running_total(counts, [value], "t", "cum")
     # mean rank of a tie group occupying positions cum - t + 1 .. cum
-    mid_rank = (F.col("cum") * 2 - F.col("t") + 1) / 2.0
+    mid_rank = (F.col("cum").cast("double") * 2 - F.col("t") + 1) / 2
     totals = ranked.agg(
         F.sum("na").alias("n_a"), F.sum("nb").alias("n_b"),
         F.sum(F.col("na") * mid_rank).alias("rank_sum_a"),
         F.sum(F.col("t").cast("double") ** 3 - F.col("t")).alias("ties"))
-    n_a, n_b = F.coalesce(F.col("n_a"), F.lit(0)), F.coalesce(F.col("n_b"), F.lit(0))
+    # doubles: products of two large counts do not fit a bigint
+    n_a, n_b = (F.coalesce(F.col(c), F.lit(0)).cast("double") for c in ("n_a", "n_b"))
     n = n_a + n_b
     u = F.col("rank_sum_a") - n_a * (n_a + 1) / 2.0
-    var = (n_a * n_b / 12.0) * ((n + 1) - F.col("ties") / (n * (n - 1)))
+    var = (n_a * n_b / 12.0) * ((n + 1) - F.try_divide(F.col("ties"), n * (n - 1)))
     z = F.when(var > 0, (u - n_a * n_b / 2.0) / F.sqrt(var))
     return totals.select(n_a.cast("bigint").alias("n_a"), n_b.cast("bigint").alias("n_b"),
                          u.cast("double").alias("u"), z.cast("double").alias("z"))

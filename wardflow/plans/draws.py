@@ -7,7 +7,7 @@ task reproduces the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.numbering import with_row_number
@@ -16,8 +16,6 @@ from wardflow.plans.common import distinct_tests, sql_hash
 from wardflow.sources.tables import Tables
 
 SEED = 42
-# Pages up to this many rows past the start are served by a top-k; deeper pages number the table.
-TOP_K_PAGE_LIMIT = 100_000
 
 
 def random_test_per_patient(labtest: DataFrame, seed: int = SEED) -> DataFrame:
@@ -85,15 +83,10 @@ ORDER BY {sql_hash('sample_tests', 't_id')}, t_id LIMIT 500
 def prescription_page(prescription: DataFrame, offset: int = 0, size: int = 500) -> DataFrame:
     """Rows ``offset+1 .. offset+size`` of the prescriptions in r_id order, with position.
 
-    Shallow pages are a top-k (each task keeps its best ``offset+size`` rows); deep
-    pages number the whole table slice by slice and filter, so no page ever needs
-    one task to hold more than the page itself.
+    The table is numbered slice by slice and filtered, so a page costs the same however
+    deep it lies, and no task holds more than its slice.
     """
     cols = ["r_id", "p_id", "d_id", "quantity", "price"]
-    if offset + size <= TOP_K_PAGE_LIMIT:
-        page = prescription.select(*cols).orderBy("r_id").offset(offset).limit(size)
-        position = F.lit(offset) + F.row_number().over(Window.orderBy("r_id"))
-        return page.select(position.cast("bigint").alias("position"), *cols)
     numbered = with_row_number(prescription.select(*cols), ["r_id"], "position")
     return (numbered.where(F.col("position").between(offset + 1, offset + size))
             .select("position", *cols))

@@ -177,8 +177,8 @@ FROM test_catalog c LEFT JOIN {_formulary_values_sql()} ON c.test_name = f.test_
 
 def note_tags(history: DataFrame) -> DataFrame:
     """Every note (once per ph_id) with the visit types it mentions."""
-    return (history.select("ph_id", "note").distinct()
-            .select("ph_id", keyword_tags("note", VISIT_TAGS).alias("tags")))
+    # tags before distinct: copies are told apart by short tags, and no note text is shuffled
+    return history.select("ph_id", keyword_tags("note", VISIT_TAGS).alias("tags")).distinct()
 
 
 NOTE_TAGS_SQL = """

@@ -53,7 +53,7 @@ def validation_errors() -> Column:
     checks += [(c, F.col(c).between(lo, hi)) for c, (lo, hi) in LIMITS.items()]
     for q in ("q4", "q5", "q6", "q7"):
         checks.append((q, F.col(q).isin(*FORM_ANSWERS[q])))
-    checks.append(("q8", (F.col("q7") != "Yes") | F.col("q8").isin(*FORM_ANSWERS["q8"])))
+    checks.append(("q8", ~F.col("q7").eqNullSafe("Yes") | F.col("q8").isin(*FORM_ANSWERS["q8"])))
     checks.append(("q9", F.col("q9").isin(*FORM_ANSWERS["q9"])))
     checks.append(("q10", F.col("q10").isNotNull()
                    & F.forall("q10", lambda x: x.isNotNull() & x.isin(*SUBSTANCES))))
@@ -108,13 +108,16 @@ def assess(responses: DataFrame) -> DataFrame:
         F.when(valid, label).alias("label"))
 
 
+def rejected(responses: DataFrame) -> DataFrame:
+    """The invalid responses as submitted, with their errors."""
+    return responses.withColumn("errors", validation_errors()).where(F.size("errors") > 0)
+
+
 def risk_assessment(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Score all responses, write scored rows and quarantine invalid ones; return all rows."""
     result = assess(responses)
     warehouse.replace(result.where(F.size("errors") == 0), "risk_scores")
-    quarantine = responses.join(result.select("response_id", "errors").where(F.size("errors") > 0),
-                                "response_id")
-    warehouse.replace(quarantine, "risk_quarantine")
+    warehouse.replace(rejected(responses), "risk_quarantine")
     return warehouse.read("risk_scores").unionByName(
         warehouse.read("risk_quarantine").select(
             "response_id", "errors", *[F.lit(None).cast(t).alias(c) for c, t in
@@ -143,7 +146,7 @@ _ERR_SQL = """list_filter([
     CASE WHEN coalesce(q6 IN ('Yes, definitely', 'Unsure / Difficult', 'No, I need help'), false)
          THEN NULL ELSE 'q6' END,
     CASE WHEN coalesce(q7 IN ('No / No Partner', 'Yes'), false) THEN NULL ELSE 'q7' END,
-    CASE WHEN coalesce(q7 <> 'Yes' OR q8 IN ('N/A', 'Light (1–7 drinks)', 'Moderate (8–14 drinks)',
+    CASE WHEN coalesce(q7 IS DISTINCT FROM 'Yes' OR q8 IN ('N/A', 'Light (1–7 drinks)', 'Moderate (8–14 drinks)',
                                              'Heavy (15+ drinks)'), false) THEN NULL ELSE 'q8' END,
     CASE WHEN coalesce(q9 IN ('No', 'Yes'), false) THEN NULL ELSE 'q9' END,
     CASE WHEN q10 IS NOT NULL AND len(list_filter(q10, lambda x: x IS NULL OR x NOT IN
