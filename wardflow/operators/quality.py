@@ -33,13 +33,15 @@ def orphan_references(refs: DataFrame, parents: DataFrame) -> DataFrame:
     referenced tables' keys.  The distinct referenced values (map-side
     de-duplicated, so a value used by a third of the rows costs one row per task)
     are checked against the keys first; only rows pointing at a missing value are
-    then kept, by a semi-join against that usually tiny set, so the fact rows are
-    never shuffled by value.  Columns: fk_name, child_id, missing_value.
+    then kept, by a join with that usually tiny set: while it fits a broadcast,
+    the fact rows are not shuffled by value.  Columns: fk_name, child_id, missing_value.
     """
     refs = refs.where(F.col("missing_value").isNotNull())
     values = refs.select("fk_name", "parent", "missing_value").distinct()
-    missing = values.join(parents, ["parent", "missing_value"], "left_anti")
-    return (refs.join(missing, ["fk_name", "parent", "missing_value"], "left_semi")
+    # Anti and semi joins would be pushed into each stacked table and repeat its scans.
+    missing = (values.join(parents.withColumn("found", F.lit(True)), ["parent", "missing_value"], "left")
+               .where(F.col("found").isNull()).drop("found"))
+    return (refs.join(missing, ["fk_name", "parent", "missing_value"])
             .select("fk_name", "child_id", "missing_value").distinct())
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import PERIOD_END, PERIOD_START, parse_iso_date
@@ -42,14 +42,17 @@ PRIMARY_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_pk_sql(n) for n in KEYED_TABLES)
 def foreign_key_audit(tables: Tables) -> DataFrame:
     """Distinct fact rows whose reference to a dimension key matches no row.
 
-    All twelve references are stacked into one table and checked in one pass.
+    Each fact table is unpacked into one row per reference, so its references share one
+    scan; all tables are then stacked and checked together.
     """
+    def reference(child: str, column: str, parent: str) -> Column:
+        return F.struct(F.lit(f"{child}.{column}").alias("fk_name"), F.lit(parent).alias("parent"),
+                        F.col(key_column(child)).alias("child_id"), F.col(column).alias("missing_value"))
+
     refs = union_all([
-        getattr(tables, child).select(F.lit(f"{child}.{column}").alias("fk_name"),
-                                      F.lit(parent).alias("parent"),
-                                      F.col(key_column(child)).alias("child_id"),
-                                      F.col(column).alias("missing_value"))
-        for child, column, parent, _ in FOREIGN_KEYS])
+        getattr(tables, child).select(F.inline(F.array(*[
+            reference(child, column, parent) for c, column, parent, _ in FOREIGN_KEYS if c == child])))
+        for child in dict.fromkeys(fk[0] for fk in FOREIGN_KEYS)])
     parent_names = sorted({(parent, key) for _, _, parent, key in FOREIGN_KEYS})
     parents = union_all([getattr(tables, parent).select(F.lit(parent).alias("parent"),
                                                         F.col(key).alias("missing_value"))
