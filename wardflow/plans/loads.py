@@ -122,28 +122,40 @@ def fact_append(batch: DataFrame, warehouse: Warehouse, target: str = "labtest",
 FACT_APPEND_SQL = "SELECT * FROM labtest"
 
 
-def merge_admission_versions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Merge a batch of the admission change feed into the stay store; return current stays.
+def append_admission_versions(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Add a batch of the admission change feed to the stay store's version log.
 
-    The store's version log keeps every distinct (a_id, updated_at) version seen and
-    only ever grows: a batch appends the versions the log does not hold yet, so
-    replaying a batch, feeding batches in any order or after a restart gives the
-    same log.  The current-stays table holds, per a_id, the latest version unchanged
-    plus ``versions``, the number of distinct versions, and is rebuilt from the log.
+    The log keeps every distinct (a_id, updated_at) version seen and only ever grows:
+    a batch appends the versions the log does not hold yet, so replaying a batch,
+    feeding batches in any order or after a restart gives the same log.
     """
     schema = SCHEMAS["admission"]
-    cols = schema.fieldNames()
     incoming = check_columns(feed, schema).distinct()
     if warehouse.exists("admission_versions"):
         known = warehouse.read("admission_versions", schema).select("a_id", "updated_at")
         incoming = incoming.join(known, ["a_id", "updated_at"], "left_anti")
     warehouse.append(materialize(incoming), "admission_versions", schema)
+
+
+def rebuild_current_stays(warehouse: Warehouse) -> DataFrame:
+    """Write and return the current stays of the version log.
+
+    Per a_id they hold the latest version unchanged plus ``versions``, the number of
+    distinct versions.
+    """
+    schema = SCHEMAS["admission"]
     stored = warehouse.read("admission_versions", schema)
     # both halves combine map-side (a partial count, a partial top-1), so a stay with
     # a very long version history is never sorted in one task
     versions = stored.groupBy("a_id").agg(F.count(F.lit(1)).alias("versions"))
     current = latest_version(stored, ["a_id"], "updated_at").join(versions, "a_id")
-    return warehouse.replace(current.select(*cols, "versions"), "current_stays")
+    return warehouse.replace(current.select(*schema.fieldNames(), "versions"), "current_stays")
+
+
+def merge_admission_versions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Merge a batch of the admission change feed into the stay store; return current stays."""
+    append_admission_versions(warehouse, feed)
+    return rebuild_current_stays(warehouse)
 
 
 ADMISSION_UPSERT_SQL = """
