@@ -114,6 +114,35 @@ def test_mix_reaches_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 60 for s in target)
 
 
+def test_rows_without_or_with_shared_ids_are_treated_one_by_one(spark):
+    rnd = random.Random(8)
+    texts = [" ".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(40)) for _ in range(12)]
+    leak = texts[11]
+    rows = [(None, texts[0]), (None, texts[0]), (7, texts[1]), (7, texts[1]), (7, texts[2]), (3, texts[2]), (None, texts[2]),
+            (None, "short"), (8, "short"), (8, texts[3]), (None, leak), (9, "before " + leak), (9, texts[4]), (None, texts[5])]
+    table = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], "doc_id bigint, text string, lang string, source string")
+    none = spark.createDataFrame([], "doc_id bigint, quality int")
+    items = spark.createDataFrame([(1, leak)], "item_id bigint, text string")
+
+    def counted(found):
+        return collections.Counter((r.doc_id, r.text) for r in found.collect())
+
+    assert counted(quality_rules.kept_documents(table, none)) == collections.Counter(r for r in rows if r[1] != "short")
+    assert counted(decontamination.without_contaminated(table, items)) == collections.Counter(r for r in rows if leak not in r[1])
+    assert counted(simhash.one_per_group(table.filter("text not like 'before%'"))) == collections.Counter(
+        [(None, texts[0]), (7, texts[1]), (3, texts[2]), (8, "short"), (8, texts[3]), (None, leak), (9, texts[4]), (None, texts[5])])
+
+
+def test_mix_reaches_targets_without_ids(spark):
+    rows = [(None if i % 3 else i // 30, "w " * (i % 50), "b" if i % 10 == 0 else "a") for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    target = {r.source: r.target for r in mixing.mix_plan(table).collect()}
+    taken = collections.Counter()
+    for r in mixing.mixed_documents(table).collect():
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - target[s]) <= 60 for s in target)
+
+
 def test_shares_are_even_and_few_rows_move():
     before = sharding.lookup_table({str(i): 1 for i in range(10)}, 1009)
     after = sharding.lookup_table({str(i): 1 for i in range(9)}, 1009)

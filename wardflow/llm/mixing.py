@@ -8,7 +8,7 @@ expected copies are summed up along that order from one random offset, and a doc
 is emitted once for every integer that its stretch crosses.  Laying them out by size
 keeps the words taken within about one document of the target.
 
-Rows that share a ``doc_id`` are drawn one by one; missing texts have no words, and
+Rows that share a ``doc_id`` or have none are drawn one by one; missing texts have no words, and
 documents without a source form the last source.  An empty table gives an empty mix.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.seeded import seeded_hash
-from wardflow.operators.numbering import with_row_number
+from wardflow.operators.numbering import ROW_KEY, with_row_key, with_row_number
 from wardflow.session import stored
 from wardflow.sources.tables import table_path
 
@@ -64,31 +64,31 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS,
 
 
 def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeat: float = MAX_REPEAT,
-             seed: int = SEED) -> DataFrame:
-    """One row per document: ``doc_id, size, source, source_size, target, copies``."""
-    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+             seed: int = SEED, also: Sequence[str] = ()) -> DataFrame:
+    """One row per document: ``doc_id, size, source, source_size, target, copies`` and the ``also`` columns.
+
+    The ``also`` columns settle the order of documents of one size that share a ``doc_id``.
+    """
+    sizes = stored(docs.select("doc_id", *also, "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     totals = sizes.groupBy("source").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, max_repeat)
     placed = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     tie = F.xxhash64(F.lit(seed), "doc_id")
-    numbered = with_row_number(placed.withColumn("tie", tie), ["rank", "size", "tie", "doc_id"], "at")
+    numbered = with_row_number(placed.withColumn("tie", tie), ["rank", "size", "tie", "doc_id", *also], "at")
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_repeat)))) \
         .otherwise(0.0)
     offset = seeded_hash(seed, "mix", "rank") / F.lit(float(1 << 60))
     place = F.col("at") - F.col("before")
     crossed = F.floor(place * rate + offset) - F.floor((place - 1) * rate + offset)
     return numbered.select("doc_id", "size", "source", "source_size", "target",
-                           F.least(crossed, F.lit(int(max_repeat))).cast("int").alias("copies"))
+                           F.least(crossed, F.lit(int(max_repeat))).cast("int").alias("copies"), *also)
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document repeated as often as the plan takes it.
-
-    Rows that share a ``doc_id`` all follow the smallest number of copies drawn for it.
-    """
-    copies = (mix_plan(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.min("copies").alias("_copies"))
-              .filter("_copies > 0"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    """The mix itself: every row repeated as often as the plan takes it, whatever its ``doc_id``."""
+    rows = with_row_key(docs, "mix-rows")
+    copies = mix_plan(rows, also=(ROW_KEY,), **options).filter("copies > 0").select(ROW_KEY, F.col("copies").alias("_copies"))
+    return (rows.join(copies, ROW_KEY)
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))
 

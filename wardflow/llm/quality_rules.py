@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.textbytes import Block, blocks, byte_table, mix, shingles
+from wardflow.operators.numbering import ROW_KEY, content_key
 from wardflow.session import stored
 from wardflow.sources.tables import table_path
 
@@ -176,18 +177,19 @@ def rejected_by(cutoffs: Mapping[str | None, Mapping[str, float]], stratum: str)
     return verdict
 
 
-def judged_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **options) -> DataFrame:
-    """``doc_id``, the stratum, all measures, ``base_failed`` and ``kept`` for every document."""
-    measured = stored(measures(docs, ("doc_id", stratum)), "quality-measures")
+def judged_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", also: tuple[str, ...] = (), **options) -> DataFrame:
+    """``doc_id``, the stratum, the ``also`` columns, all measures, ``base_failed`` and ``kept`` for every document."""
+    measured = stored(measures(docs, ("doc_id", stratum, *also)), "quality-measures")
     cutoffs = certified_cutoffs(measured, labels, stratum, **options)
     return measured.withColumn("base_failed", base_failed()) \
         .withColumn("kept", ~F.col("base_failed") & ~rejected_by(cutoffs, stratum))
 
 
 def kept_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **options) -> DataFrame:
-    """The documents that pass; rows that share a ``doc_id`` go together when one of them fails."""
-    failed = judged_documents(docs, labels, stratum, **options).filter("not kept").select("doc_id").distinct()
-    return docs.join(failed, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that pass; each row is judged by itself, whatever its ``doc_id``."""
+    rows = docs.withColumn(ROW_KEY, content_key("text", "doc_id", stratum))
+    failed = judged_documents(rows, labels, stratum, (ROW_KEY,), **options).filter("not kept").select(ROW_KEY).distinct()
+    return rows.join(failed, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def run_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ over its remaining bits, which leaves groups of at most 2^17 fingerprints; there
 fingerprint looks up the values up to three bits away.  No meeting is cut short.
 
 Null and empty texts have fingerprint zero and are linked like any other.  Rows that share
-a ``doc_id`` are kept one by one.
+a ``doc_id`` or have none are grouped one by one.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.components import connected_components
 from wardflow.llm.grouped import group_blocks, starts_of
+from wardflow.operators.numbering import ROW_KEY, with_row_key
 from wardflow.session import stored
 from wardflow.sources.tables import table_path
 
@@ -168,9 +169,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, most: int
 
 
 def one_per_group(docs: DataFrame, **options) -> DataFrame:
-    """The document with the least ``doc_id`` of every group; rows without a ``doc_id`` all stay."""
-    dropped = near_duplicate_groups(docs, **options).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group: one with the least ``doc_id``, or any if none of them has a ``doc_id``."""
+    rows = with_row_key(docs, "simhash-rows")
+    ranked = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    groups = near_duplicate_groups(rows.select(ranked.alias("doc_id"), "text"), **options)
+    dropped = groups.select(F.col("doc_id")[ROW_KEY].alias(ROW_KEY), F.col("component_id")[ROW_KEY].alias("first")) \
+        .filter(F.col(ROW_KEY) != F.col("first")).select(ROW_KEY)
+    return rows.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def run_simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.session import materialize
+from wardflow.session import materialize, stored
 
 _SLICE, _POS = "_slice", "_pos"
+ROW_KEY = "_row_key"
 
 
 def _slices(df: DataFrame, slices: int | None) -> int:
@@ -40,6 +41,23 @@ def _as_columns(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def with_row_key(df: DataFrame, job: str) -> DataFrame:
+    """Add ``ROW_KEY``, a number of its own for every row, for joining results back on rows.
+
+    For tables whose own key may be null or repeated.  The numbers have gaps.  They are
+    stored with the rows, so every later read finds the same ones.
+    """
+    return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), job)
+
+
+def content_key(text: str, *columns: str) -> Column:
+    """A key equal for rows that agree in ``columns`` and ``text``; a null text counts as empty.
+
+    Joins back results that depend on these columns only, without storing the rows.
+    """
+    return F.concat(F.sha2(F.coalesce(text, F.lit("")), 256), F.to_json(F.struct(*columns)))
+
+
 def with_row_number(df: DataFrame, order: Sequence[str | Column], out: str = "row_id",
                     by: Sequence[str] = (), slices: int | None = None) -> DataFrame:
     """Add ``out`` = 1..N in ``order`` (within each ``by`` group when given).
