@@ -61,6 +61,6 @@ def place(df: DataFrame, key: str, shards: Mapping[str, int], slots: int = SLOTS
 
 
 def run_shard_placement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The shard of every document, among 256 equal shards."""
+    """Every document with all its columns and its shard, among 256 equal shards."""
     shards = {f"shard-{i:05d}": 1 for i in range(SHARDS)}
-    return place(spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "source", "n_chars"), "doc_id", shards)
+    return place(spark.read.parquet(table_path(sf_dir, "documents")), "doc_id", shards)
