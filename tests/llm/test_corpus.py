@@ -100,6 +100,14 @@ def test_contained_items_equal_brute_force(spark, docs, texts):
     assert {(r.doc_id, r.item_id) for r in blocks.collect()} == want
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    texts = ["He said: Open, Sesame! twice", "open the sesame", "今天天气很好。我们去公园散步吧", "今天我们去公园", "วันนี้อากาศดีมาก", "Sesame", None, "sesame open"]
+    items = [(1, "open sesame"), (2, "我们去公园散步"), (3, "天气很好！"), (4, "อากาศดี"), (5, "?!"), (6, None), (7, "sesame"), (8, "")]
+    found = decontamination.contained_items(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"),
+                                            spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (0, 7), (1, 7), (2, 2), (2, 3), (4, 4), (5, 7), (7, 7)]
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "w " * (i % 50), s, 0) for i in range(1200) for s in [None if i % 3 == 0 else "a" if i % 3 == 1 or i > 300 else "b"]]
     plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id bigint, text string, source string, at int")).collect()
@@ -150,6 +158,13 @@ def test_shares_are_even_and_few_rows_move():
     assert sum(a != b for a, b in zip(before, after) if a != "9") < 200
 
 
+def test_whole_documents_are_placed(docs, spark, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = sharding.run_shard_placement(spark, str(tmp_path))
+    assert placed.columns == [*docs.columns, "slot", "shard"]
+    assert sorted(placed.select(*docs.columns).collect(), key=lambda r: r.doc_id) == sorted(docs.collect(), key=lambda r: r.doc_id)
+
+
 def test_shards_hold_every_text(docs, texts, tmp_path):
     manifest = token_shards.write_shards(docs, str(tmp_path / "shards"), tokens=64, shard_sequences=32).orderBy("shard").collect()
     rows = np.concatenate([token_shards.read_shard(r.path.removeprefix("file:"), 64) for r in manifest])

@@ -1,6 +1,8 @@
 """Find benchmark items inside documents: size-partitioned MinHash containment search.
 
 An item is a set of shingles of ``SHINGLE_WORDS`` words (lower case, punctuation ignored).
+Scripts written without spaces count every character as a word.  An item with fewer words is
+one shingle of all its words, so a document contains it when they occur there in a row.
 A document contains it when at least ``CONTAINMENT`` of the item's shingles occur in the
 document, however long the document is.  Items are partitioned by size.  An item's MinHash
 sketch holds its smallest shingle hashes, one more than the largest item of its size class
@@ -9,8 +11,8 @@ read once for each block of items: their shingles are looked up in the sketches,
 candidate is verified against all shingles of the item.
 
 Items go to the executors in blocks of about ``BLOCK_WORDS`` words, so a large benchmark
-costs more passes and not more memory.  Items of under five words and null texts have no
-shingle and match nothing; equal items are reported each.  Documents are never sampled or
+costs more passes and not more memory.  Items without any word and null texts match nothing;
+equal items are reported each.  Documents are never sampled or
 cut, and rows that share a ``doc_id`` are searched one by one.
 """
 
@@ -33,22 +35,38 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BLOCK_WORDS = 2_000_000
 _FILTER_BITS = 20
+#: A character of a script without spaces, or a punctuation mark of such scripts.
+UNSPACED = (r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
+            r"|[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{3030}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]")
 
 
-def _text_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes of lower-cased texts, and each one's text number."""
-    block = Block(pc.utf8_lower(texts))
+def _text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of lower-cased texts, and each one's text number."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.large_string())), UNSPACED, r" \1 ")
+    block = Block(spaced)
     starts, ends, text = block.words(PUNCTUATION)
-    found, at = shingles(block.hashes(starts, ends), text, words)
-    return found, text[at]
+    return block.hashes(starts, ends), text
+
+
+def _text_shingles(hashes: np.ndarray, text: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle hashes of ``words`` words, and each one's text number."""
+    found, at = shingles(hashes, text, words)
+    return mix(found + np.uint64(words)), text[at]
 
 
 class Sketches:
     """The sketches and the full shingle sets of one block of items."""
 
     def __init__(self, item_ids: np.ndarray, texts: pa.Array, words: int, containment: float):
-        found, item = _text_shingles(texts, words)
-        pairs = np.unique(np.stack([item.astype(np.uint64), mix(found)]), axis=1) if len(found) \
+        hashes, text = _text_words(texts)
+        n_words = np.bincount(text, minlength=len(item_ids))
+        self.widths = [words, *(n for n in range(1, words) if (n_words == n).any())]
+        parts = []
+        for width in self.widths:
+            own = (n_words[text] == width) | ((width == words) & (n_words[text] > words))
+            parts.append(_text_shingles(hashes[own], text[own], width))
+        found, item = (np.concatenate(x) for x in zip(*parts))
+        pairs = np.unique(np.stack([item.astype(np.uint64), found]), axis=1) if len(found) \
             else np.zeros((2, 0), np.uint64)
         self.item, self.shingle = pairs[0].astype(np.int64), pairs[1]
         self.ids = item_ids
@@ -64,10 +82,13 @@ class Sketches:
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.sketch >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def search(self, texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, item number and shingles found, for every contained item."""
-        found, text = _text_shingles(texts, words)
-        found = mix(found)
+        hashes, word_text = _text_words(texts)
+        found, text = (np.concatenate(x) for x in zip(*(_text_shingles(hashes, word_text, n) for n in self.widths)))
+        if len(self.widths) > 1:
+            order = np.argsort(text, kind="stable")
+            found, text = found[order], text[order]
         likely = self.filter[found >> np.uint64(64 - _FILTER_BITS)]
         hit, hit_text = found[likely], text[likely]
         low, high = np.searchsorted(self.sketch, hit, "left"), np.searchsorted(self.sketch, hit, "right")
@@ -100,7 +121,7 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = SHINGLE_WORD
     def search_with(sketches: Sketches):
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, _ in blocks(batches):
-                text, item, found = sketches.search(part.column("text"), words)
+                text, item, found = sketches.search(part.column("text"))
                 if len(text):
                     sizes = sketches.sizes[item]
                     yield pa.RecordBatch.from_arrays(
