@@ -4,13 +4,11 @@ A byte is removed when it lies in a string of ``LENGTH`` bytes that also starts
 a document with a smaller ``doc_id``, or further up in the same document.  Strings never
 cross documents and are judged on the input as it is.
 
-The method is bucket-pointer refinement of a suffix array, taken only as deep as needed.
-Suffixes that begin with the same eight bytes share a bucket.  A bucket is refined by the
-bucket of the suffix a few bytes later; refined buckets are used again for the next, twice
-as deep refinement, until suffixes in one bucket agree on ``LENGTH`` bytes.  A bucket's name
-is a 64-bit hash of the two names it is refined from, so all tasks name buckets alike.
+Equal strings are found by equal hashes; no suffix array is built.  A bucket is a 64-bit hash
+of the next bytes of a place, made by doubling: the bucket of a longer string hashes the
+buckets of two shorter ones that cover it, up to ``LENGTH`` bytes.  All tasks name buckets alike.
 
-Only some suffixes are sorted.  Neighbouring strings whose least ``ANCHOR``-byte bucket stands
+Only some strings are compared.  Neighbouring strings whose least ``ANCHOR``-byte bucket stands
 at the same place form a stretch, and equal texts form equal stretches (about one for 25
 bytes).  Stretches are sorted by that bucket, then by the buckets of their first and last
 string, then by place.  All but the first of equal stretches repeat as a whole.  Firsts that
