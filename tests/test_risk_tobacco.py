@@ -1,13 +1,16 @@
 import itertools
 
+import numpy as np
 import pytest
 
 from tests.oracle import assert_same_rows
 from wardflow.plans import risk, tobacco
+from wardflow.streaming import jobs
 
 CASES = [
     (risk.run_risk_assessment, risk.RISK_ASSESSMENT_SQL),
     (risk.run_risk_band_summary, risk.RISK_BAND_SUMMARY_SQL),
+    (risk.run_risk_result_notices, risk.RISK_RESULT_NOTICES_SQL),
     (tobacco.run_yearly_trend, tobacco.YEARLY_TREND_SQL),
     (tobacco.run_mann_whitney_u, tobacco.MANN_WHITNEY_U_SQL),
     (tobacco.run_one_way_anova, tobacco.ONE_WAY_ANOVA_SQL),
@@ -60,7 +63,8 @@ def test_invalid_rows_keep_errors_and_get_no_score(spark):
     # made-up responses with broken answers, for the test only
     rows = [_response(1, height=0), _response(2, sex=None, weight=301), _response(3, q10=None),
             _response(4, q7="Yes", q8="Heavy (15+ drinks) "), _response(5, q10=("Alcohol",)),
-            _response(6, q7=None), _response(7, age=101, q4="yes")]
+            _response(6, q7=None), _response(7, age=101, q4="yes"), _response(8, q7="Yes", q8="N/A"),
+            _response(9, q7="Yes", q8=None)]
     got = _score(spark, rows)
     assert got[1].errors == ["height_cm"]
     assert got[2].errors == ["sex", "weight_kg"]
@@ -69,6 +73,7 @@ def test_invalid_rows_keep_errors_and_get_no_score(spark):
     assert got[5].errors == ["q10"]
     assert got[6].errors == ["q7"]
     assert got[7].errors == ["age", "q4"]
+    assert got[8].errors == got[9].errors == ["q8"]
     for r in got.values():
         assert r.points is None and r.score is None and r.label is None and r.bmi is None
 
@@ -92,6 +97,30 @@ def test_whole_answer_space(spark):
     assert sum(r.points for r in got) == 80605
 
 
+def test_partner_without_a_drink_level_is_invalid_in_every_risk_job(spark, tmp_path):
+    # made-up responses: the second one has a partner but no drink level
+    rows = [_response(1), _response(2, q7="Yes", q8="N/A"), _response(3, q7="No / No Partner", q8="N/A")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "responses.parquet"))
+    invalid = {r.response_id for r in risk.run_risk_assessment(spark, str(tmp_path)).where("size(errors) > 0").collect()}
+    assert invalid == {2}
+    bands = {r.band: r.responses for r in risk.run_risk_band_summary(spark, str(tmp_path)).collect()}
+    assert bands == {"Low Risk": 2, "Invalid": 1}
+    streamed = jobs.run_risk_scoring_stream(spark, str(tmp_path)).where("size(errors) > 0").collect()
+    assert {r.response_id for r in streamed} == {2}
+
+
+def test_notices_by_hand(spark):
+    both = ("Tobacco/Nicotine", "THC/Cannabis")
+    rows = [_response(1), _response(2, q4="Yes", q6="No, I need help", q5="3 to 12 months ago", q10=both),
+            _response(3, q5="Less than 3 months ago", q9="Yes", height=170, weight=50),
+            _response(4, sex=None, q9="maybe", q4="Yes")]
+    got = {r.response_id: r for r in risk.result_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [(got[i].label, got[i].factors) for i in (1, 2, 3, 4)] == [
+        ("Low Risk", []), ("Moderate Risk", ["q4", "q6", "q5", "q10"]), ("Moderate Risk", ["q5", "q9", "bmi"]), ("Invalid", [])]
+    assert got[2].message == got[3].message and "no diagnosis" in got[1].message
+    assert "sex" in got[4].message and "q9" in got[4].message and "diagnosis" not in got[4].message
+
+
 def test_tobacco_study_has_every_analysis(spark, sf001):
     rows = tobacco.run_tobacco_trend_study(spark, sf001).collect()
     assert {r.analysis for r in rows} == {"yearly_trend", "use_by_product", "mann_whitney_u", "one_way_anova"}
@@ -111,6 +140,60 @@ def test_mann_whitney_matches_brute_force(spark):
     assert abs(r.u - u) < 1e-6
 
 
+def test_regression_equals_an_independent_fit(spark):
+    """Compared with a plain gradient fit, row by row; rows with a null or another sex are left out."""
+    import math
+    import random
+    rnd = random.Random(3)
+    rows = []
+    for _ in range(600):
+        year, grade, sex = rnd.randint(2010, 2017), rnd.randint(6, 12), rnd.choice(["Male", "Female"])
+        chance = 1 / (1 + math.exp(-(-3 - 0.1 * (year - 2010) + 0.25 * grade + 0.4 * (sex == "Male"))))
+        rows.append((year, grade, sex, int(rnd.random() < chance)))
+    extra = [(2011, None, "Male", 1), (None, 7, "Male", 1), (2011, 7, None, 1), (2011, 7, "Other", 1), (2011, 7, "Male", None)]
+    schema = "survey_year int, grade int, sex string, ever_tobacco int"
+    got = {r.term: r for r in tobacco.tobacco_use_regression(spark.createDataFrame(rows + extra, schema)).collect()}
+    x = np.array([(1, y - 2010, g, s == "Male") for y, g, s, _ in rows], float)
+    y = np.array([r[3] for r in rows])
+    b = np.zeros(4)
+    for _ in range(200_000):
+        slope = x.T @ (y - 1 / (1 + np.exp(-x @ b)))
+        b += slope * np.array([1e-3, 1e-4, 3e-5, 1e-3])
+        if np.abs(slope).max() < 1e-7:
+            break
+    p = 1 / (1 + np.exp(-x @ b))
+    error = np.sqrt(np.diag(np.linalg.inv((x * (p * (1 - p))[:, None]).T @ x)))
+    for i, term in enumerate(["intercept", "years", "grade", "male"]):
+        assert got[term].odds_ratio == pytest.approx(math.exp(b[i]), rel=1e-5)
+        assert got[term].std_error == pytest.approx(error[i], rel=1e-5)
+        assert got[term].respondents == 600
+    twice = {r.term: r for r in tobacco.tobacco_use_regression(spark.createDataFrame(rows + rows, schema)).collect()}
+    assert twice["grade"].odds_ratio == pytest.approx(got["grade"].odds_ratio)
+    assert twice["grade"].std_error == pytest.approx(got["grade"].std_error / 2 ** 0.5)
+
+
+def test_regression_without_a_fit(spark):
+    """Only users: no finite coefficients."""
+    df = spark.createDataFrame([(2010, 6, "Male", 1), (2012, 9, "Female", 1)], "survey_year int, grade int, sex string, ever_tobacco int")
+    for rows, n in ((df, 2), (df.limit(0), 0)):
+        assert [(r.odds_ratio, r.std_error, r.respondents) for r in tobacco.tobacco_use_regression(rows).collect()] == [(None, None, n)] * 4
+
+
+def test_prevalence_intervals(spark):
+    """Close to the usual formula for equal weights, the same for any order of rows, and exact at the edges."""
+    rows = [(i, 2010, "High school", int(i % 4 == 0), 2.5) for i in range(4000)]
+    rows += [(5000 + i, 2011, "High school", 1, 1.0 + i) for i in range(5)] + [(6000, 2012, "High school", None, 1.0), (6001, 2012, "High school", 1, 0.0)]
+    schema = "respondent_id bigint, survey_year int, school_level string, ever_tobacco int, weight double"
+    got = {r.survey_year: r for r in tobacco.prevalence_intervals(spark.createDataFrame(rows, schema)).collect()}
+    half = 1.96 * (0.25 * 0.75 / 4000) ** 0.5
+    assert set(got) == {2010, 2011}
+    assert got[2010].prevalence == pytest.approx(0.25) and got[2010].respondents == 4000
+    assert abs(got[2010].lower - (0.25 - half)) < 0.2 * half and abs(got[2010].upper - (0.25 + half)) < 0.2 * half
+    assert (got[2011].lower, got[2011].prevalence, got[2011].upper) == (1.0, 1.0, 1.0)
+    again = tobacco.prevalence_intervals(spark.createDataFrame(rows[::-1], schema).repartition(5)).collect()
+    assert {r.survey_year: (pytest.approx(r.lower), pytest.approx(r.upper)) for r in again} == {y: (r.lower, r.upper) for y, r in got.items()}
+
+
 def test_tobacco_study_equals_its_parts(spark, sf001):
     study = {(r.analysis, r.survey_year, r.cohort, r.statistic): r.value
              for r in tobacco.run_tobacco_trend_study(spark, sf001).collect()}

@@ -1,4 +1,4 @@
-"""Cohort statistics: yearly trends, the Mann-Whitney rank-sum test and one-way ANOVA.
+"""Cohort statistics: yearly trends, rank-sum test, one-way ANOVA, logistic regression, resampled intervals.
 
 Each statistic is reduced to aggregates (per group or per distinct value) before
 anything is combined, so the work is two or three shuffles of small tables after
@@ -7,6 +7,11 @@ one partial-aggregated pass over the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from zlib import crc32
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,3 +95,82 @@ def one_way_anova(df: DataFrame, group: str, value: str) -> DataFrame:
     return parts.select(dfb.alias("df_between"), dfw.alias("df_within"),
                         F.coalesce(ss_between, F.lit(0.0)).alias("ss_between"),
                         ssw.alias("ss_within"), f.cast("double").alias("f"))
+
+
+def logistic_regression(df: DataFrame, flag: str, features: Sequence[str], steps: int = 50) -> DataFrame:
+    """Maximum-likelihood logistic fit of a 0/1 ``flag`` on an intercept and ``features``.
+
+    Rows with a null in any of the columns are left out.  Rows are counted once per distinct
+    combination of features; every Newton step is then one aggregation over these counts, and
+    only the sums of the step (a few numbers) reach the driver.  A step that lowers the
+    likelihood is halved.  Returns per term ``term, odds_ratio, std_error, respondents``; the
+    two estimates are null when no finite fit exists, as when all rows have the same flag.
+    """
+    columns = [flag, *features]
+    cells = (df.select(columns).dropna().groupBy(*features)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum(flag).alias("ones")).persist())
+    x = [F.lit(1.0), *[F.col(f).cast("double") for f in features]]
+    k = len(x)
+
+    def likelihood(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Log-likelihood, its slope and its information matrix at one point."""
+        z = sum((v * float(b) for v, b in zip(x[1:], at[1:])), F.lit(float(at[0])))
+        p = 1 / (1 + F.exp(-z))
+        found = cells.agg(F.sum(F.col("ones") * z - F.col("n") * (F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))))),
+                          *[F.sum((F.col("ones") - F.col("n") * p) * v) for v in x],
+                          *[F.sum(F.col("n") * p * (1 - p) * x[i] * x[j]) for i in range(k) for j in range(k)]).first()
+        return found[0], np.array(found[1:k + 1]), np.array(found[k + 1:]).reshape(k, k)
+
+    respondents = cells.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    at, fitted = np.zeros(k), False
+    try:
+        best, slope, information = likelihood(at) if respondents else (0.0, np.zeros(k), np.zeros((k, k)))
+        for _ in range(steps):
+            step = np.linalg.solve(information, slope)
+            if np.abs(step).max() < 1e-9:
+                fitted = True
+                break
+            reached = likelihood(at + step)
+            while not reached[0] >= best - 1e-9 * abs(best) and np.abs(step).max() > 1e-9:
+                step = step / 2
+                reached = likelihood(at + step)
+            at, (best, slope, information) = at + step, reached
+        errors = np.sqrt(np.diag(np.linalg.inv(information)))
+    except np.linalg.LinAlgError:  # collinear features, or a flag without variation
+        fitted = False
+    cells.unpersist()
+    rows = [(term, float(np.exp(at[i])) if fitted else None, float(errors[i]) if fitted else None, respondents)
+            for i, term in enumerate(["intercept", *features])]
+    return df.sparkSession.createDataFrame(rows, "term string, odds_ratio double, std_error double, respondents bigint")
+
+
+def resampled_share(df: DataFrame, by: Sequence[str], flag: str, weight: str, key: str, seed: int = 42,
+                    resamples: int = 1000, parts: int = 4000) -> DataFrame:
+    """Weighted share of ``flag`` = 1 per group, with the 2.5th and 97.5th percentiles over resamples.
+
+    Resampling every row a thousand times won't scale, and single rows don't matter in a
+    large group.  So a group's rows are dealt over ``parts`` parts by a hash of their ``key``,
+    and whole parts are drawn with replacement, as many as there are.  Random parts vary as
+    their rows do, and a small group has about one row in each.  A group's work is bounded
+    whatever its size.  Returns ``by, respondents, prevalence, lower, upper``.
+    """
+    part = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(parts))
+    sums = (df.groupBy(*by, part.alias("part"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("total"),
+                 F.coalesce(F.sum(F.when(F.col(flag) == 1, F.col(weight))), F.lit(0.0)).alias("ones")))
+
+    def spread(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("part")
+        row = group.iloc[[0]][list(by)].copy()
+        total, ones = group["total"].to_numpy(), group["ones"].to_numpy()
+        random = np.random.default_rng([seed, *(crc32(str(v).encode()) for v in row.iloc[0])])
+        drawn = random.multinomial(len(group), np.full(len(group), 1 / len(group)), size=resamples)
+        shares = np.clip((drawn @ ones) / (drawn @ total), 0, 1)
+        row["respondents"], row["prevalence"] = int(group["n"].sum()), ones.sum() / total.sum()
+        # sums of the same weights in another order differ in their last digits
+        row["lower"], row["upper"] = np.percentile(shares, [2.5, 97.5]).round(12)
+        return row
+
+    types = {f.name: f.dataType.simpleString() for f in df.schema}
+    return sums.groupBy(*by).applyInPandas(spread, ", ".join(f"{c} {types[c]}" for c in by)
+                                           + ", respondents bigint, prevalence double, lower double, upper double")

@@ -123,6 +123,32 @@ def tobacco_trend_study(survey: DataFrame) -> DataFrame:
     ])
 
 
+def tobacco_use_regression(survey: DataFrame) -> DataFrame:
+    """How ever-use changes with year, grade and sex when all three count together.
+
+    Logistic regression on years since 2010, grade and being male.  Students of another or
+    no sex, or without one of the answers, are left out.
+    """
+    male = F.when(F.col("sex") == "Male", 1).when(F.col("sex") == "Female", 0)
+    return stats.logistic_regression(
+        survey.select("ever_tobacco", (F.col("survey_year") - 2010).alias("years"), "grade", male.alias("male")),
+        "ever_tobacco", ["years", "grade", "male"])
+
+
+def prevalence_intervals(survey: DataFrame, seed: int = 42) -> DataFrame:
+    """Weighted ever-use prevalence per survey year and school level, with its 95% interval."""
+    answered = survey.where(F.col("ever_tobacco").isNotNull() & (F.col("weight") > 0))
+    return stats.resampled_share(answered, ["survey_year", "school_level"], "ever_tobacco", "weight", "respondent_id", seed)
+
+
+def run_tobacco_use_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tobacco_use_regression(Tables(spark, tables_dir).survey)
+
+
+def run_prevalence_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prevalence_intervals(Tables(spark, tables_dir).survey)
+
+
 def run_yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_trend(Tables(spark, tables_dir).survey)
 
