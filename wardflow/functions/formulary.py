@@ -26,6 +26,8 @@ TREATMENTS = (
 PRICE_RULES = (("HIV", 120), ("Hepatitis B", 120), ("Influenza", 95), ("Amphetamines", 70),
                ("Ethanol", 110))
 DEFAULT_PRICE = 50
+# The drug that each of these prices stands for.
+DRUG_PRICES = {"Tenofovir": 120, "Tamiflu": 95, "Lorazepam": 70, "Naltrexone": 110}
 
 
 def formulary_frame(spark: SparkSession) -> DataFrame:
