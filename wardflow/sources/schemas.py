@@ -37,6 +37,8 @@ SCHEMAS: dict[str, StructType] = {
     "survey": _schema(("respondent_id", L), ("survey_year", I), ("school_level", S), ("grade", I),
                       ("sex", S), ("cig_days_30", I), ("ecig_days_30", I), ("ever_tobacco", I),
                       ("weight", F)),
+    "bed_request": _schema(("b_id", L), ("p_id", L), ("department", S), ("admission_date", D),
+                           ("discharge_date", D)),
 }
 
 DIMENSIONS = ("patient", "doctor", "nurse", "room", "test_catalog")
