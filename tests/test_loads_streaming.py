@@ -20,6 +20,7 @@ CASES = [
     (jobs.run_labtest_stream_ingest, jobs.LABTEST_STREAM_INGEST_SQL),
     (jobs.run_department_results_stream, jobs.DEPARTMENT_RESULTS_STREAM_SQL),
     (jobs.run_risk_scoring_stream, jobs.RISK_SCORING_STREAM_SQL),
+    (jobs.run_positive_then_admitted_stream, jobs.POSITIVE_THEN_ADMITTED_SQL),
 ]
 
 
@@ -175,3 +176,43 @@ def test_department_counts_survive_restarts(spark, odd):
                     shutil.copy(f"{feed}/chunk{chunk}/{f}", f"{tables}/labtest.parquet/run{i}-chunk{chunk}-{f}")
         got = jobs.run_department_results_stream(spark, tables, folders)
     assert_same_rows(got, odd, jobs.DEPARTMENT_RESULTS_STREAM_SQL)
+
+
+@pytest.mark.parametrize("ahead", ["labtest", "admission"])
+def test_alerts_of_two_feeds_survive_restarts(spark, sf001, tmp_path, ahead):
+    """Both feeds arrive in slices of time, one of them a slice ahead of the other; every run resumes the last one."""
+    clocks = {"labtest": "received_at", "admission": "updated_at"}
+    cuts = ["2000-01-01", "2025-01-20", "2025-02-10", "2025-03-01", "2100-01-01"]
+    folders = jobs.StreamFolders(str(tmp_path / "out"), str(tmp_path / "progress"))
+
+    def deliver(name: str, i: int) -> None:
+        clock = F.col(clocks[name])
+        part = Tables(spark, sf001).__getattr__(name).where((clock >= F.lit(cuts[i])) & (clock < F.lit(cuts[i + 1])))
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+
+    other = next(n for n in clocks if n != ahead)
+    deliver(ahead, 0)
+    for i in range(4):
+        if i < 3:
+            deliver(ahead, i + 1)
+        deliver(other, i)
+        got = jobs.run_positive_then_admitted_stream(spark, str(tmp_path), folders)
+    assert_same_rows(got, sf001, jobs.POSITIVE_THEN_ADMITTED_SQL)
+    progress = [os.path.join(d, f) for d, _, files in os.walk(folders.checkpoint) for f in files if "commits" in d]
+    assert len([p for p in progress if not p.endswith(".crc")]) >= 4
+
+
+def test_rows_that_nothing_can_match_are_forgotten(spark, tmp_path):
+    """Made-up feeds over a year: the state holds no more than the rows of the last days."""
+    import datetime as dt
+    folders = jobs.StreamFolders(str(tmp_path / "out"), str(tmp_path / "progress"))
+    for month in range(1, 7):
+        at = dt.datetime(2025, month, 1)
+        tests = [(month * 100 + i, i, 1, 1, at.date(), "Positive", at) for i in range(50)]
+        stays = [(month * 100 + i, i, None, None, None, str(at.date()), None, at) for i in range(50)]
+        spark.createDataFrame(tests, SCHEMAS["labtest"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "labtest.parquet"))
+        spark.createDataFrame(stays, SCHEMAS["admission"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "admission.parquet"))
+        rows = jobs.run_positive_then_admitted_stream(spark, str(tmp_path), folders).count()
+        assert rows == month * 50
+    state = spark.read.format("statestore").option("operatorId", 1).option("joinSide", "left").load(f"{folders.checkpoint}/alerts")
+    assert state.count() <= 100
