@@ -22,17 +22,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.session import release_shuffles, stored
+from wardflow.llm.tables import free_name, release_shuffles
+from wardflow.session import stored
 from wardflow.sources.tables import table_path
 
 SIMILARITY = 0.8
 _BUCKETS = 1 << 14
-_SPACE = r"[\x20\x09-\x0D]+"
 _HASH_BITS = 48
+FEW_LINES = 200_000
+SETTLED = 1 << 30
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, _SPACE), "")
+    # splitting at a single space is several times as fast as at a pattern
+    spaced = F.when(line.rlike(r"[\x09-\x0D]"), F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -53,24 +57,55 @@ def _tokens(line: Column, rarity: Column) -> Column:
     return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
 
 
+def _asked(found: DataFrame) -> DataFrame:
+    """Broadcast up to ``FEW_LINES`` stored rows, so that what they are joined with need not be shuffled."""
+    return F.broadcast(found) if found.limit(FEW_LINES + 1).count() <= FEW_LINES else found
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The later lines ``at`` of those pairs ``at, other`` that are similar enough."""
-    text = lines.select(F.col("at").alias("_at"), F.col("line"))
-    sets = pairs.join(text.withColumnRenamed("line", "a"), F.col("at") == F.col("_at")).drop("_at") \
-        .join(text.withColumnRenamed("line", "b"), F.col("other") == F.col("_at")) \
-        .select("at", F.array_distinct(_words(F.col("a"))).alias("a"), F.array_distinct(_words(F.col("b"))).alias("b"))
+    asked = _asked(stored(pairs, "line-pairs"))
+    a, b = (lines.select(F.col("at").alias(end), "line").join(asked, end)
+            .select("at", "other", F.array_distinct(_words(F.col("line"))).alias(name)) for end, name in (("at", "a"), ("other", "b")))
     shared = F.size(F.array_intersect("a", "b"))
-    return sets.filter(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9).select("at").distinct()
+    return a.join(b, ["at", "other"]).filter(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9).select("at").distinct()
+
+
+def _by_token(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """``token, line`` for each of a line's rarest words, rows of one token together.
+
+    The rows are many and short.  They are shuffled as plain columns and made again for each
+    comparison, which takes less disk than storing them.  Both sides of a comparison share one
+    shuffle as long as their plans are equal up to it.  So no column is nullable, or Spark
+    would add a filter to one side, and ``open`` lines are told by their places instead of a
+    column of their own: the others lie ``SETTLED`` places further on.
+    """
+    tokens = lines.select("at", "open", _tokens(F.col("line"), rarity).alias("tokens")) \
+        .select("*", *[F.coalesce(c, F.lit(0)).alias(name) for c, name in (
+            (F.size("tokens"), "n"), (_parities("tokens", 0), "low"), (_parities("tokens", 1), "high"))])
+    prefix = F.slice("tokens", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1)
+    place = F.coalesce(F.col("place") + F.when(F.col("open"), 0).otherwise(SETTLED), F.lit(0))
+    return tokens.select("at.doc_id", "at.no", "open", "n", "low", "high", F.posexplode_outer(prefix).alias("place", "token")) \
+        .select("token", "doc_id", "no", "n", "low", "high", place.alias("pos")).repartition("token") \
+        .select("token", F.struct(F.struct("doc_id", "no").alias("at"), "n", "pos", "low", "high").alias("line"))
 
 
-def _candidates(later: DataFrame, earlier: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of lines that share a rare word and pass the length and positional filters."""
-    other = earlier.select("token", F.col("at").alias("other"), F.col("n").alias("m"), F.col("pos").alias("q"))
-    least, most = F.least("n", "m"), F.greatest("n", "m")
-    enough = F.ceil(F.lit(similarity / (1 + similarity)) * (F.col("n") + F.col("m")) - 1e-9)
-    return later.join(other, "token").filter(
-        (F.col("other") < F.col("at")) & (least >= similarity * most - 1e-9)
-        & (F.least(F.col("n") - F.col("pos"), F.col("m") - F.col("q")) >= enough)).select("at", "other").distinct()
+def _parities(tokens: str, half: int) -> Column:
+    """64 of a line's 128 parities: a bit is set if the line has an odd number of the words in its group."""
+    def flipped(bits: Column, token: Column) -> Column:
+        group = F.call_function("shiftleft", F.lit(1).cast("bigint"), token.bitwiseAND(F.lit(63)).cast("int"))
+        return F.when(token.bitwiseAND(F.lit(64)) == half * 64, bits.bitwiseXOR(group)).otherwise(bits)
+
+    return F.aggregate(tokens, F.lit(0).cast("bigint"), flipped)
+
+
+def _possible(line: Column, other: Column, similarity: float) -> Column:
+    """Whether an open line and an earlier one with a common rare word can be similar."""
+    n, m = line["n"], other["n"]
+    enough = F.ceil(F.lit(similarity / (1 + similarity)) * (n + m) - 1e-9)
+    return ((other["at"] < line["at"]) & (F.least(n, m) >= similarity * F.greatest(n, m) - 1e-9)
+            & (F.least(n - line["pos"], m - other["pos"] % SETTLED) >= enough)
+            & (sum(F.bit_count(line[b].bitwiseXOR(other[b])) for b in ("low", "high")) <= n + m - 2 * enough))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -80,17 +115,17 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     distinct = stored(each.groupBy("line").agg(F.min(place).alias("at")), "distinct-lines")
     release_shuffles(docs.sparkSession)
     rarity = _rarity(distinct)
-    tokens = distinct.select("at", _tokens(F.col("line"), rarity).alias("tokens")).withColumn("n", F.size("tokens"))
-    prefix = F.slice("tokens", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1)
-    rare = stored(tokens.select("at", "n", F.posexplode(prefix).alias("pos", "token")), "rare-words")
-    several = rare.groupBy("token").count().filter("count > 1").select("token")
-    shared = stored(rare.join(several, "token", "left_semi"), "shared-words")
-    release_shuffles(docs.sparkSession)
-    leaders = shared.groupBy("token").agg(F.min(F.struct("at", "n", "pos")).alias("first")).select("token", "first.*")
-    led = stored(_verified(_candidates(shared, leaders, similarity), distinct, similarity), "led-lines")
+    line, first, other = F.col("line"), F.col("first"), F.col("other")
+    words = _by_token(distinct.withColumn("open", F.lit(True)), rarity, similarity)
+    leaders = words.groupBy("token").agg(F.min("line").alias("first"))
+    led = stored(_verified(words.join(leaders, "token").filter(_possible(line, first, similarity))
+                           .select(line["at"].alias("at"), first["at"].alias("other")).distinct(), distinct, similarity), "led-lines")
     release_shuffles(docs.sparkSession)
-    open_ones = shared.join(led, "at", "left_anti")
-    rest = _verified(_candidates(open_ones, shared, similarity), distinct, similarity)
+    settled = _asked(led).select("at", F.lit(False).alias("open"))
+    words = _by_token(distinct.join(settled, "at", "left").withColumn("open", F.coalesce("open", F.lit(True))), rarity, similarity)
+    rest = _verified(words.join(words.select("token", F.col("line").alias("other")), "token")
+                     .filter(_possible(line, other, similarity))
+                     .select(line["at"].alias("at"), other["at"].alias("other")).distinct(), distinct, similarity)
     similar = led.unionAll(rest).distinct().select("at", F.lit(True).alias("similar"))
     keys = [F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2")]
     verdicts = distinct.select("at", *keys).join(similar, "at", "left")
@@ -100,10 +135,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
 
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``."""
-    gone = repeated_lines(docs, similarity).filter("removed").groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_gone"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    return docs.join(gone, F.col("doc_id") == F.col("_id"), "left") \
-        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)).select(*docs.columns)
+    number, lines = free_name(docs, "number"), free_name(docs, "lines")
+    gone = repeated_lines(docs, similarity).filter("removed").groupBy(F.col("doc_id").alias(number)).agg(F.collect_set("line").alias(lines))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(lines, i)), "\n")
+    return docs.join(gone, F.col("doc_id") == F.col(number), "left") \
+        .withColumn("text", F.when(F.col(lines).isNull(), F.col("text")).otherwise(left)).select(*docs.columns)
 
 
 def run_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
