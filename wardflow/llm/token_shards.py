@@ -15,13 +15,15 @@ own committer, so a retried task leaves no partial shard.
 The encoded sequences are persisted on the executors between counting and writing; a lost
 executor's part is encoded again from the same input split.  Read ``docs`` from storage (as
 ``stored`` gives it) so that a split keeps its order.  Null and empty texts add only an end
-mark.  An empty table gives no shard.
+mark.  Runs of white space of over ``LONGEST_SPACE`` characters are encoded in pieces, which
+decode to the same text.  An empty table gives no shard.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -42,6 +44,8 @@ KEY = 42
 ROUNDS = 4
 #: Two bytes that Spark's text writer puts after every sequence; part of the fixed stride.
 RECORD_END = "\n\n"
+#: The encoder's splitting fails on runs of about a million.
+LONGEST_SPACE = 100_000
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's encoding splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,6 +61,13 @@ def encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def encoded(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """Token IDs of a whole text, whatever its length."""
+    if len(text) <= LONGEST_SPACE:
+        return encoding.encode_ordinary(text)
+    return [token for piece in re.split(rf"(\s{{{LONGEST_SPACE}}})", text) for token in encoding.encode_ordinary(piece)]
+
+
 def permuted(index: np.ndarray, n: int, key: int) -> np.ndarray:
     """The slot of each index under the keyed permutation of 0..n-1."""
     half = np.uint64(max(1, (max(n - 1, 1).bit_length() + 1) // 2))
@@ -96,7 +107,7 @@ def sequences(docs: DataFrame, ranks: dict[bytes, int], tokens: int) -> DataFram
 
         for batch in batches:
             for text in batch.column("text"):
-                held += np.array(encoding.encode_ordinary(text.as_py() or ""), "<u2").tobytes() + end
+                held += np.array(encoded(text.as_py() or "", encoding), "<u2").tobytes() + end
                 if len(held) >= 256 * stride:
                     yield cut(len(held) // stride * stride)
         if held:
