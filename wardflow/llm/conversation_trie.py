@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.grouped import with_group_values
+from wardflow.llm.tables import with_group_values
 from wardflow.session import materialize, stored
 
 RECORD = 20

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.textbytes import PUNCTUATION, Block, blocks, mix, shingles
-from wardflow.operators.numbering import ROW_KEY, content_key
+from wardflow.llm.tables import content_key, free_name
 from wardflow.sources.tables import table_path
 
 SHINGLE_WORDS = 5
@@ -141,9 +141,10 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = SHINGLE_WORD
 
 def without_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """Documents that contain no benchmark item; each row is searched by itself, whatever its ``doc_id``."""
-    rows = docs.withColumn(ROW_KEY, content_key("text", "doc_id"))
-    found = contained_items(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), items, **options)
-    return rows.join(found.select(F.col("doc_id").alias(ROW_KEY)).distinct(), ROW_KEY, "left_anti").select(*docs.columns)
+    key = free_name(docs, "row_key")
+    rows = docs.withColumn(key, content_key("text", "doc_id"))
+    found = contained_items(rows.select(F.col(key).alias("doc_id"), "text"), items, **options)
+    return rows.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def run_benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,24 +13,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 BLOCK_ROWS = 400_000
-FEW_GROUPS = 20_000
-SPREAD = 32
-
-
-def with_group_values(rows: DataFrame, groups: DataFrame, key: str, spread_by: Column) -> DataFrame:
-    """Add the values of each row's group, where one group may hold a third of all rows.
-
-    ``groups`` has one row per ``key``.  Up to ``FEW_GROUPS`` of them are broadcast.  More are
-    repeated ``SPREAD`` times, and each group's rows are dealt over the copies by ``spread_by``.
-    """
-    if groups.limit(FEW_GROUPS + 1).count() <= FEW_GROUPS:
-        return rows.join(F.broadcast(groups), key)
-    copies = groups.withColumn("_copy_no", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return rows.withColumn("_copy_no", F.pmod(F.hash(spread_by), F.lit(SPREAD))).join(copies, [key, "_copy_no"]).drop("_copy_no")
 
 
 def starts_of(*keys: np.ndarray) -> np.ndarray:

@@ -28,7 +28,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm.tables import with_group_values
 from wardflow.llm.textbytes import Block, blocks, byte_table
+from wardflow.session import stored
 from wardflow.sources.tables import table_path
 
 DIMENSIONS = 4096
@@ -117,8 +119,13 @@ def fit_languages(docs: DataFrame, centroids: int = CENTROIDS, sample: int = SAM
         found[at] = n
     idf = np.log((1 + found[-1]) / (1 + found[:-1])).astype(np.float32) + np.float32(0.01)
 
+    # of a large language only rows with low hashes are put in order, a little more than the sample
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= sample)
+    place = F.xxhash64("doc_id").cast("double") / float(1 << 64) + 0.5
+    sizes = stored(docs.groupBy("lang").agg(F.count(F.lit(1)).alias("docs")), "language-sizes")
+    low = with_group_values(docs.select("doc_id", "lang"), sizes, "lang", F.col("doc_id")) \
+        .filter(place * F.col("docs") < 1.25 * sample + 50)
+    chosen = low.withColumn("n", F.row_number().over(by_hash)).filter(F.col("n") <= sample)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

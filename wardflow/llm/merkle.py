@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.grouped import with_group_values
+from wardflow.llm.tables import group_key, with_group_values
 from wardflow.operators.numbering import with_row_number
 from wardflow.session import stored
 
@@ -105,9 +105,7 @@ def with_proofs(leaves: DataFrame, group: str, row_id: str, leaf: str = "leaf",
     array of the digests before and after the row's node, per level from the leaf to the
     root), ``folded_root`` (the root that the shown digest leads to) and ``verified``.
     """
-    # a group's key sorts like the group, with null before all others
-    rows = leaves.select(F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("key"),
-                         F.col(row_id).alias("id"), F.col(leaf).alias("leaf"), F.col(shown or leaf).alias("shown"))
+    rows = leaves.select(group_key(group).alias("key"), F.col(row_id).alias("id"), F.col(leaf).alias("leaf"), F.col(shown or leaf).alias("shown"))
     rows = with_row_number(rows, ["key", "id", "leaf"], "place")
     groups = rows.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("end"))
     groups = stored(with_row_number(groups, ["key"], "tree"), "manifest-groups")

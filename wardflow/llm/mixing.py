@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.seeded import seeded_hash
-from wardflow.operators.numbering import ROW_KEY, with_row_key, with_row_number
+from wardflow.llm.tables import free_name, group_key, with_group_values, with_row_key
+from wardflow.operators.numbering import with_row_number
 from wardflow.session import stored
 from wardflow.sources.tables import table_path
 
@@ -69,10 +70,11 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeat: fl
 
     The ``also`` columns settle the order of documents of one size that share a ``doc_id``.
     """
-    sizes = stored(docs.select("doc_id", *also, "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    sizes = stored(docs.select("doc_id", *also, "source", group_key("source").alias("kind"),
+                               word_count(F.col("text")).alias("size")), "mix-sizes")
     totals = sizes.groupBy("source").agg(F.count(F.lit(1)).alias("n_docs"), F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, max_repeat)
-    placed = sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    targets = stored(source_targets(totals, weights, max_repeat).withColumn("kind", group_key("source")).drop("source"), "mix-targets")
+    placed = with_group_values(sizes, targets, "kind", F.col("doc_id"))
     tie = F.xxhash64(F.lit(seed), "doc_id")
     numbered = with_row_number(placed.withColumn("tie", tie), ["rank", "size", "tie", "doc_id", *also], "at")
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(max_repeat)))) \
@@ -86,11 +88,10 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeat: fl
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row repeated as often as the plan takes it, whatever its ``doc_id``."""
-    rows = with_row_key(docs, "mix-rows")
-    copies = mix_plan(rows, also=(ROW_KEY,), **options).filter("copies > 0").select(ROW_KEY, F.col("copies").alias("_copies"))
-    return (rows.join(copies, ROW_KEY)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    rows, key = with_row_key(docs, "mix-rows")
+    times = free_name(rows, "times")
+    copies = mix_plan(rows, also=(key,), **options).filter("copies > 0").select(key, F.col("copies").alias(times))
+    return rows.join(copies, key).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)
 
 
 def run_source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.textbytes import Block, blocks, byte_table, mix, shingles
-from wardflow.operators.numbering import ROW_KEY, content_key
+from wardflow.llm.tables import content_key, free_name
 from wardflow.session import stored
 from wardflow.sources.tables import table_path
 
@@ -187,9 +187,10 @@ def judged_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
 
 def kept_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **options) -> DataFrame:
     """The documents that pass; each row is judged by itself, whatever its ``doc_id``."""
-    rows = docs.withColumn(ROW_KEY, content_key("text", "doc_id", stratum))
-    failed = judged_documents(rows, labels, stratum, (ROW_KEY,), **options).filter("not kept").select(ROW_KEY).distinct()
-    return rows.join(failed, ROW_KEY, "left_anti").select(*docs.columns)
+    key = free_name(docs, "row_key")
+    rows = docs.withColumn(key, content_key("text", "doc_id", stratum))
+    failed = judged_documents(rows, labels, stratum, (key,), **options).filter("not kept").select(key).distinct()
+    return rows.join(failed, key, "left_anti").select(*docs.columns)
 
 
 def run_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.components import connected_components
 from wardflow.llm.grouped import group_blocks, starts_of
-from wardflow.operators.numbering import ROW_KEY, with_row_key
+from wardflow.llm.tables import with_row_key
 from wardflow.session import stored
 from wardflow.sources.tables import table_path
 
@@ -170,12 +170,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, most: int
 
 def one_per_group(docs: DataFrame, **options) -> DataFrame:
     """One row of every group: one with the least ``doc_id``, or any if none of them has a ``doc_id``."""
-    rows = with_row_key(docs, "simhash-rows")
-    ranked = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    rows, key = with_row_key(docs, "simhash-rows")
+    ranked = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("row"))
     groups = near_duplicate_groups(rows.select(ranked.alias("doc_id"), "text"), **options)
-    dropped = groups.select(F.col("doc_id")[ROW_KEY].alias(ROW_KEY), F.col("component_id")[ROW_KEY].alias("first")) \
-        .filter(F.col(ROW_KEY) != F.col("first")).select(ROW_KEY)
-    return rows.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
+    dropped = groups.filter(F.col("doc_id")["row"] != F.col("component_id")["row"]).select(F.col("doc_id")["row"].alias(key))
+    return rows.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def run_simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

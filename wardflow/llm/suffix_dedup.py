@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.grouped import group_blocks, starts_of
 from wardflow.llm.textbytes import Block, blocks, mix
-from wardflow.session import release_shuffles, stored
+from wardflow.llm.tables import release_shuffles
+from wardflow.session import stored
 from wardflow.sources.tables import table_path
 
 LENGTH = 100
