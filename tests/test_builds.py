@@ -139,3 +139,11 @@ def test_warehouse_build_equals_its_steps(spark, odd):
     departments = {r.department for r in wh.read("patient").select("department").distinct().collect()}
     assert all(d is None or d == d.strip(" ") and "\r" not in d and "\n" not in d and "\t" not in d
                for d in departments)
+
+
+def test_history_with_one_visit_per_patient(spark, sf001):
+    t = Tables(spark, sf001)
+    every, one = (builds.build_history(t.labtest, t.doctor, t.nurse, one_per_patient=flag).collect() for flag in (False, True))
+    assert sorted(r.p_id for r in one) == sorted({r.p_id for r in every})
+    assert {(r.t_id, r.n_id, r.note, r.note_date) for r in one} <= {(r.t_id, r.n_id, r.note, r.note_date) for r in every}
+    assert sorted(r.ph_id for r in one) == list(range(1, len(one) + 1))

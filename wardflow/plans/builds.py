@@ -216,15 +216,19 @@ def build_admissions(labtest: DataFrame, doctor: DataFrame, nurse: DataFrame, ro
 
 
 def build_history(labtest: DataFrame, doctor: DataFrame, nurse: DataFrame, seed: int = SEED,
-                  cap: int = CAP, start: dt.date = PERIOD_START, days: int = DRAW_DAYS) -> DataFrame:
+                  cap: int = CAP, start: dt.date = PERIOD_START, days: int = DRAW_DAYS,
+                  one_per_patient: bool = False) -> DataFrame:
     """Visit history: ``cap`` random tests per doctor, each drawn by up to ``cap``
-    same-department nurses, with a weighted visit type and a date; ph_id 1..N."""
+    same-department nurses, with a weighted visit type and a date; ph_id 1..N.
+    ``one_per_patient`` keeps one random visit of each patient."""
     tests = distinct_tests(labtest.where(F.col("d_id").isNotNull()).select("t_id", "p_id", "d_id"))
     kept = keep_random_per_group(tests, ["d_id"], cap, ["t_id"], seed, "history_test") \
         .join(doctor.select("d_id", clean_text("department").alias("department")), "d_id")
     drawn = draw_per_drawer(kept.where(F.col("department").isNotNull()), _with_department(nurse, "n_id"),
                             "department", ["t_id"], "n_id", cap, seed, "history_nurse")
     keys = ["t_id", "n_id"]
+    if one_per_patient:
+        drawn = keep_random_per_group(drawn, ["p_id"], 1, keys, seed, "history_patient")
     rows = drawn.select("t_id", "n_id", "p_id", "d_id",
                         rand_choice(seed, "visit_type", keys, VISIT_WEIGHTS).alias("note"),
                         rand_date(seed, "note_date", keys, start, days).alias("note_date"))

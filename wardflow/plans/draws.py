@@ -80,15 +80,19 @@ ORDER BY {sql_hash('sample_tests', 't_id')}, t_id LIMIT 500
 """
 
 
+MOST_BROADCAST = 100_000  # rows of a page
+
+
 def prescription_page(prescription: DataFrame, offset: int = 0, size: int = 500) -> DataFrame:
     """Rows ``offset+1 .. offset+size`` of the prescriptions in r_id order, with position.
 
-    The table is numbered slice by slice and filtered, so a page costs the same however
-    deep it lies, and no task holds more than its slice.
+    Only the keys are numbered, slice by slice, so a page costs the same however deep it
+    lies; the page's rows are then fetched by their keys.
     """
     cols = ["r_id", "p_id", "d_id", "quantity", "price"]
-    numbered = with_row_number(prescription.select(*cols), ["r_id"], "position")
-    return (numbered.where(F.col("position").between(offset + 1, offset + size))
+    numbered = with_row_number(prescription.select("r_id"), ["r_id"], "position")
+    page = numbered.where(F.col("position").between(offset + 1, offset + size))
+    return (prescription.join(F.broadcast(page) if size <= MOST_BROADCAST else page, "r_id")
             .select("position", *cols))
 
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import gc
 import os
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,16 +95,3 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now.
-
-    Spark deletes them once the driver has collected the plans that made them, first in
-    Python and then in its JVM, which an idle driver may put off for half an hour.  Long
-    jobs call this between steps.
-    """
-    for _ in range(2):  # the first collection frees what still holds the shuffles
-        gc.collect()
-        time.sleep(1.5)  # the bridge to the JVM passes released objects on once a second
-        spark.sparkContext._jvm.System.gc()
