@@ -9,7 +9,10 @@ their numbers within their kinds.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from wardflow.plans.common import valid_stays
 from wardflow.sources.tables import Tables
 from wardflow.sources.warehouse import Warehouse
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
+
 CAPACITY = 3
 DAYS = 7
 _STEP = 50_000  # requests that one row of a plan places at most

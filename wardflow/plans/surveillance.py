@@ -64,7 +64,9 @@ def exposure_chains(labtest: DataFrame, test_catalog: DataFrame, admission: Data
 
     Each round recomputes all exposures from the days known so far, until nothing changes.
     Exposure takes at least a day, so each round settles at least one more day of the
-    calendar for good, and usually a whole generation.  For a room and day only the two
+    calendar for good, and usually a whole generation.  When a patient turns out to have been
+    exposed earlier, the exposures that rested on the later day are withdrawn at once, or
+    patients sharing a room would go on vouching for each other.  For a room and day only the two
     nearest sources are kept (a patient can't be their own), so the work of a round grows
     with the stays and never with the pairs of patients.
     """
@@ -94,10 +96,18 @@ def exposure_chains(labtest: DataFrame, test_catalog: DataFrame, admission: Data
                    .withColumn("source", source).where(F.col("source").isNotNull())
                    .groupBy("p_id").agg(F.min(F.struct("on", "source.steps", F.col("source.p_id").alias("by"))).alias("first")))
         tested_first = F.col("positive_on") <= F.coalesce(F.col("first.on"), F.col("positive_on"))
-        reached = stored(positive.join(exposed, "p_id", "full").select(
-            "p_id", F.when(tested_first, F.col("positive_on")).otherwise(F.col("first.on")).alias("day"),
+        found = stored(positive.join(exposed, "p_id", "full").select(
+            "p_id", "positive_on", F.when(tested_first, F.col("positive_on")).otherwise(F.col("first.on")).alias("day"),
             F.when(tested_first, 0).otherwise(F.col("first.steps") + 1).alias("steps"),
             F.when(~F.coalesce(tested_first, F.lit(False)), F.col("first.by")).alias("exposed_by")), "exposure-chains")
+        now = found.select(F.col("p_id").alias("exposed_by"), F.col("day").alias("source_day"), F.col("steps").alias("source_steps"))
+        since = F.datediff("day", "source_day")
+        holds = F.col("exposed_by").isNull() | ((F.col("source_steps") == F.col("steps") - 1) & since.between(1, infectious_days))
+        reached = (found.join(now, "exposed_by", "left").withColumn("holds", F.coalesce(holds, F.lit(False)))
+                   .select("p_id", F.when(F.col("holds"), F.col("day")).otherwise(F.col("positive_on")).alias("day"),
+                           F.when(F.col("holds"), F.col("steps")).otherwise(0).alias("steps"),
+                           F.when(F.col("holds"), F.col("exposed_by")).alias("exposed_by"))
+                   .where(F.col("day").isNotNull()))
 
 
 def run_positive_test_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
