@@ -1,6 +1,7 @@
 import pytest
 
 from tests.oracle import assert_same_rows, duck_rows
+from wardflow.operators import relational
 from wardflow.plans import operations as o
 from wardflow.plans.common import SQL_CLEAN
 
@@ -19,6 +20,13 @@ def test_matches_reference_sql(spark, tables_dir, job, sql):
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
 
 
+def test_every_fact_of_a_journey_is_dealt_by_its_size(spark, odd, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 500)
+    journeys = o.run_patient_journey(spark, odd)
+    assert journeys._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 5
+    assert_same_rows(journeys, odd, o.PATIENT_JOURNEY_SQL)
+
+
 EXACT_PATIENTS_SQL = f"""
 SELECT {SQL_CLEAN.format(c='p.department')} AS department, date_trunc('month', t.test_date)::DATE AS month,
        count(DISTINCT t.p_id) AS patients

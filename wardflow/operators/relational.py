@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 250_000
+
 
 def value_counts(df: DataFrame, column: str, out: str = "n") -> DataFrame:
     """Rows per non-null value of ``column``, combined map-side before the shuffle."""
@@ -38,6 +40,14 @@ def with_share(counts: DataFrame, count_col: str, out: str = "pct", by: Sequence
     return counts.withColumn(out, F.col(count_col) * 100.0 / total)
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows over tasks by ``keys``, ``ROWS_PER_TASK`` to a task on average.
+
+    The number of tasks grows with the table, and the memory of a task does not.
+    """
+    return df.repartition(df.count() // ROWS_PER_TASK + 1, *keys)
+
+
 def align_counts(left: DataFrame, right: DataFrame, on: Sequence[str] | str) -> DataFrame:
     """Full outer join of two count tables on their labels; missing counts become 0."""
     keys = [on] if isinstance(on, str) else list(on)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.dates import PERIOD_END, PERIOD_START, parse_iso_date
 from wardflow.functions.text import clean_text
+from wardflow.operators.relational import dealt
 from wardflow.plans.common import (SQL_CLEAN, SQL_CURRENT_STAYS, SQL_ISO_DATE, current_stays,
                                    patient_departments)
 from wardflow.sources.tables import Tables
@@ -168,7 +169,9 @@ def patient_journey(patient: DataFrame, labtest: DataFrame, prescription: DataFr
     """One summary row per patient row across all five facts.
 
     The facts are stacked into one narrow table keyed by p_id and aggregated in a
-    single pass, then joined once to the patient rows.
+    single pass, then joined once to the patient rows.  Each fact is first dealt over
+    tasks in proportion to its rows: a task holds a count for every patient it meets, and
+    one part of a file of short rows can name millions of them.
     """
     none_date = F.lit(None).cast("date")
     zero = F.lit(0)
@@ -181,15 +184,15 @@ def patient_journey(patient: DataFrame, labtest: DataFrame, prescription: DataFr
                          adate.alias("adm_date"), notes.alias("notes"))
 
     positive = F.col("result") == "Positive"
-    facts = (part(labtest.select("t_id", "p_id", "test_date", "result").distinct(),
+    facts = (part(dealt(labtest.select("t_id", "p_id", "test_date", "result"), "t_id").distinct(),
                   tests=F.lit(1), pos=F.when(positive, 1).otherwise(0), tdate=F.col("test_date"),
                   pdate=F.when(positive, F.col("test_date")))
-             .unionByName(part(prescription, rx=F.lit(1)))
-             .unionByName(part(drug, dr=F.lit(1)))
-             .unionByName(part(current_stays(admission.select("a_id", "updated_at", "p_id",
-                                                              "admission_date")),
+             .unionByName(part(dealt(prescription.select("p_id"), "p_id"), rx=F.lit(1)))
+             .unionByName(part(dealt(drug.select("p_id"), "p_id"), dr=F.lit(1)))
+             .unionByName(part(current_stays(dealt(admission.select("a_id", "updated_at", "p_id",
+                                                                    "admission_date"), "a_id")),
                                adm=F.lit(1), adate=parse_iso_date("admission_date")))
-             .unionByName(part(history.select("ph_id", "p_id").distinct(), notes=F.lit(1))))
+             .unionByName(part(dealt(history.select("ph_id", "p_id"), "ph_id").distinct(), notes=F.lit(1))))
     per_patient = facts.groupBy("p_id").agg(
         F.sum("tests").cast("bigint").alias("tests"), F.sum("positives").cast("bigint").alias("positives"),
         F.min("test_date").alias("first_test_date"), F.min("positive_date").alias("first_positive_date"),
