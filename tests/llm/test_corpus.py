@@ -85,6 +85,15 @@ def test_repeated_lines_equal_brute_force(docs, texts):
     assert line_dedup.without_repeated_lines(docs).columns == docs.columns
 
 
+def test_near_copies_of_a_line_are_compared_with_the_first_only(spark):
+    # made-up lines: a common form of forty words, each copy with two words of its own
+    form = " ".join(f"word{i}" for i in range(40))
+    lines = spark.createDataFrame([((i, 0), f"name{i} {form} code{i}") for i in range(200)], "at struct<doc_id:bigint,no:int>, line string")
+    prefixes = line_dedup._prefixes(lines, line_dedup._rarity(lines), 0.8)
+    pairs = line_dedup._led(prefixes, 0.8).collect()
+    assert sorted((r.at.doc_id, r.other.doc_id) for r in pairs) == [(i, 0) for i in range(1, 200)]
+
+
 def test_contained_items_equal_brute_force(spark, docs, texts):
     items = [(1, next(t for t in texts[8:] if len(t.split()) > 30)), (2, " ".join((texts[7] or "").upper().split()[100:130])), (3, "too short"), (4, None), (5, "not in any of all these texts here")]
     table = spark.createDataFrame(items, "item_id bigint, text string")

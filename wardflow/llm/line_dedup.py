@@ -10,7 +10,7 @@ their rarest words (prefix filter), have similar sizes (length filter) and leave
 words after the shared one (positional filter).  Candidates are verified on their full sets.
 
 Near copies of one line by the thousand would give millions of pairs.  So every line is first
-compared with the earliest line under each of its rare words, and only lines that this
+compared with the earliest line under a few of its rare words, and only lines that this
 does not settle are compared with all earlier ones.
 
 Everything runs on Spark's own functions.  Lines without a word are neither counted nor
@@ -19,6 +19,8 @@ removed; null texts have no lines.  Rows that share a ``doc_id`` count as one do
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,34 +29,39 @@ from wardflow.session import stored
 from wardflow.sources.tables import table_path
 
 SIMILARITY = 0.8
-_BUCKETS = 1 << 14
+_BUCKETS = 1 << 16
 _HASH_BITS = 48
+LED_BY = 3
 FEW_LINES = 200_000
 SETTLED = 1 << 30
 
 
-def _words(line: Column) -> Column:
+def _split(line: Column) -> Column:
     # splitting at a single space is several times as fast as at a pattern
     spaced = F.when(line.rlike(r"[\x09-\x0D]"), F.regexp_replace(line, r"[\x09-\x0D]", " ")).otherwise(line)
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.split(spaced, " ")
+
+
+def _words(line: Column) -> Column:
+    return F.array_remove(_split(line), "")
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """An array literal with the rarity rank of each hash bucket of words, rarest first."""
-    counts = dict(lines.select(F.explode(_words(F.col("line"))).alias("w"))
+    """An array literal with the level of frequency of each hash bucket of words, rarest first."""
+    counts = dict(lines.select(F.explode(_split(F.col("line"))).alias("w"))
                   .groupBy(F.pmod(F.xxhash64("w"), F.lit(_BUCKETS)).alias("b")).count().collect())
-    rank = {b: i for i, b in enumerate(sorted(range(_BUCKETS), key=lambda b: (counts.get(b, 0), b)))}
-    return F.split(F.lit(",".join(str(rank[b]) for b in range(_BUCKETS))), ",").cast("array<bigint>")
+    levels = (min(int(4 * math.log2(counts.get(b, 0) + 1)), 99) for b in range(_BUCKETS))
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
 
 def _tokens(line: Column, rarity: Column) -> Column:
     """The line's distinct words as numbers that sort by rarity."""
     def number(word: Column) -> Column:
         code = F.xxhash64(word)
-        rank = F.get(rarity, F.pmod(code, F.lit(_BUCKETS)).cast("int"))
-        return F.shiftleft(rank, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(code, 64 - _HASH_BITS))
+        level = F.coalesce(F.get(rarity, F.pmod(code, F.lit(_BUCKETS)).cast("int")), F.lit(0))
+        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(code, 64 - _HASH_BITS))
 
-    return F.sort_array(F.array_distinct(F.transform(_words(line), number)))
+    return F.sort_array(F.array_except(F.transform(_split(line), number), F.array(number(F.lit("")))))
 
 
 def _asked(found: DataFrame) -> DataFrame:
@@ -71,23 +78,27 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     return a.join(b, ["at", "other"]).filter(shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9).select("at").distinct()
 
 
-def _by_token(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
-    """``token, line`` for each of a line's rarest words, rows of one token together.
+def _prefixes(lines: DataFrame, rarity: Column, similarity: float) -> DataFrame:
+    """``at``, the number of words ``n``, the parities ``low, high`` and the rarest words ``prefix`` of each line."""
+    n = F.size("tokens")
+    return lines.select("at", _tokens(F.col("line"), rarity).alias("tokens")) \
+        .select("at", n.alias("n"), _parities("tokens", 0).alias("low"), _parities("tokens", 1).alias("high"),
+                F.slice("tokens", F.lit(1), n - F.ceil(n * similarity - 1e-9).cast("int") + 1).alias("prefix"))
 
-    The rows are many and short.  They are shuffled as plain columns and made again for each
-    comparison, which takes less disk than storing them.  Both sides of a comparison share one
-    shuffle as long as their plans are equal up to it.  So no column is nullable, or Spark
-    would add a filter to one side, and ``open`` lines are told by their places instead of a
-    column of their own: the others lie ``SETTLED`` places further on.
+
+def _by_token(prefixes: DataFrame) -> DataFrame:
+    """A row for each of a line's rarest words, rows of one ``token`` together.
+
+    The rows are many and short.  Both sides of their comparison share one shuffle as long as
+    their plans are equal up to it.  So no column is nullable, or Spark would add a filter to one
+    side, and ``open`` lines are told by their places instead of a column of their own: the
+    others lie ``SETTLED`` places further on.
     """
-    tokens = lines.select("at", "open", _tokens(F.col("line"), rarity).alias("tokens")) \
-        .select("*", *[F.coalesce(c, F.lit(0)).alias(name) for c, name in (
-            (F.size("tokens"), "n"), (_parities("tokens", 0), "low"), (_parities("tokens", 1), "high"))])
-    prefix = F.slice("tokens", F.lit(1), F.col("n") - F.ceil(F.col("n") * similarity - 1e-9).cast("int") + 1)
-    place = F.coalesce(F.col("place") + F.when(F.col("open"), 0).otherwise(SETTLED), F.lit(0))
-    return tokens.select("at.doc_id", "at.no", "open", "n", "low", "high", F.posexplode_outer(prefix).alias("place", "token")) \
-        .select("token", "doc_id", "no", "n", "low", "high", place.alias("pos")).repartition("token") \
-        .select("token", F.struct(F.struct("doc_id", "no").alias("at"), "n", "pos", "low", "high").alias("line"))
+    place = F.col("place") + F.when(F.col("open"), 0).otherwise(SETTLED)
+    numbers = {"token": F.col("token"), "n": F.col("n"), "pos": place, "low": F.col("low"), "high": F.col("high")}
+    return prefixes.select("at.doc_id", "at.no", "open", "n", "low", "high", F.posexplode("prefix").alias("place", "token")) \
+        .select("doc_id", "no", *[F.coalesce(c, F.lit(0)).alias(name) for name, c in numbers.items()]).repartition("token") \
+        .select("token", F.struct("doc_id", "no").alias("at"), "n", "pos", "low", "high")
 
 
 def _parities(tokens: str, half: int) -> Column:
@@ -99,13 +110,31 @@ def _parities(tokens: str, half: int) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("bigint"), flipped)
 
 
-def _possible(line: Column, other: Column, similarity: float) -> Column:
-    """Whether an open line and an earlier one with a common rare word can be similar."""
-    n, m = line["n"], other["n"]
+def _other(lines: DataFrame) -> DataFrame:
+    return lines.select("token", *[F.col(c).alias(f"other_{c}") for c in lines.columns if c != "token"])
+
+
+def _possible(similarity: float, left: Column | None = None) -> Column:
+    """Whether a line and an earlier one can be similar, by their sizes and parities.
+
+    ``left`` is the most words they can share, where known.
+    """
+    n, m = F.col("n"), F.col("other_n")
     enough = F.ceil(F.lit(similarity / (1 + similarity)) * (n + m) - 1e-9)
-    return ((other["at"] < line["at"]) & (F.least(n, m) >= similarity * F.greatest(n, m) - 1e-9)
-            & (F.least(n - line["pos"], m - other["pos"] % SETTLED) >= enough)
-            & (sum(F.bit_count(line[b].bitwiseXOR(other[b])) for b in ("low", "high")) <= n + m - 2 * enough))
+    left = F.least(n, m) if left is None else left
+    flips = sum(F.bit_count(F.col(b).bitwiseXOR(F.col(f"other_{b}"))) for b in ("low", "high"))
+    return (left >= enough) & (flips <= n + m - 2 * enough) & (F.least(n, m) >= similarity * F.greatest(n, m) - 1e-9) & (F.col("other_at") < F.col("at"))
+
+
+def _led(prefixes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a line and the earliest one with the same word among the last ``LED_BY`` of its rarest ones.
+
+    Words that only one of many near copies has are rarer than those they share, so they come first.
+    """
+    last = F.slice("prefix", F.greatest(F.size("prefix") - LED_BY + 1, F.lit(1)), LED_BY)
+    words = prefixes.select(F.explode(last).alias("token"), "at", "n", "low", "high")
+    first = words.groupBy("token").agg(F.min(F.struct("at", "n", "low", "high")).alias("first")).select("token", "first.*")
+    return words.join(_other(first), "token").filter(_possible(similarity)).select("at", F.col("other_at").alias("other")).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -114,23 +143,19 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     place = F.struct("doc_id", "no")
     distinct = stored(each.groupBy("line").agg(F.min(place).alias("at")), "distinct-lines")
     release_shuffles(docs.sparkSession)
-    rarity = _rarity(distinct)
-    line, first, other = F.col("line"), F.col("first"), F.col("other")
-    words = _by_token(distinct.withColumn("open", F.lit(True)), rarity, similarity)
-    leaders = words.groupBy("token").agg(F.min("line").alias("first"))
-    led = stored(_verified(words.join(leaders, "token").filter(_possible(line, first, similarity))
-                           .select(line["at"].alias("at"), first["at"].alias("other")).distinct(), distinct, similarity), "led-lines")
-    release_shuffles(docs.sparkSession)
+    prefixes = stored(_prefixes(distinct, _rarity(distinct), similarity), "line-prefixes")
+    led = stored(_verified(_led(prefixes, similarity), distinct, similarity), "led-lines")
     settled = _asked(led).select("at", F.lit(False).alias("open"))
-    words = _by_token(distinct.join(settled, "at", "left").withColumn("open", F.coalesce("open", F.lit(True))), rarity, similarity)
-    rest = _verified(words.join(words.select("token", F.col("line").alias("other")), "token")
-                     .filter(_possible(line, other, similarity))
-                     .select(line["at"].alias("at"), other["at"].alias("other")).distinct(), distinct, similarity)
-    similar = led.unionAll(rest).distinct().select("at", F.lit(True).alias("similar"))
+    words = _by_token(prefixes.join(settled, "at", "left").withColumn("open", F.coalesce("open", F.lit(True))))
+    release_shuffles(docs.sparkSession)
+    left = F.least(F.col("n") - F.col("pos"), F.col("other_n") - F.col("other_pos") % SETTLED)
+    rest = _verified(words.join(_other(words), "token").filter(_possible(similarity, left))
+                     .select("at", F.col("other_at").alias("other")).distinct(), distinct, similarity)
+    similar = _asked(stored(led.unionAll(rest), "similar-lines"))
     keys = [F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2")]
-    verdicts = distinct.select("at", *keys).join(similar, "at", "left")
-    return each.select(place.alias("place"), *keys).join(verdicts, ["k1", "k2"]) \
-        .select("place.doc_id", F.col("place.no").alias("line"), ((F.col("place") != F.col("at")) | F.col("similar").isNotNull()).alias("removed"))
+    kept = distinct.select("at", *keys).join(similar, "at", "left_anti")
+    return each.select(place.alias("place"), *keys).join(kept, ["k1", "k2"], "left") \
+        .select("place.doc_id", F.col("place.no").alias("line"), (F.col("at").isNull() | (F.col("place") != F.col("at"))).alias("removed"))
 
 
 def without_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
