@@ -70,6 +70,21 @@ def test_chains_equal_a_daily_simulation(spark):
     assert max(steps for _, steps, _ in got.values()) >= 3
 
 
+def test_one_job_follows_a_chain_for_a_week(spark):
+    # patient i shares room i with patient i + 1 on day i, and only patient 0 is known
+    stays = [(p, room, room, room + 1, None if p else -1, 0, None, 9) for room in range(7) for p in (room, room + 1)]
+    present = spark.createDataFrame(stays, "p_id bigint, room_id bigint, adm int, end int, day int, steps int, exposed_by bigint, last int")
+    found = surveillance._exposed(present, 0, 7).collect()
+    assert sorted((r.p_id, r.exposed_on, r.steps, r.exposed_by) for r in found) == [(p, p - 1, p, p - 1) for p in range(1, 8)]
+
+
+def test_chains_years_apart(spark):
+    days = [dt.date(1999, 12, 30), dt.date(2025, 1, 1)]
+    stays = [(20 * i + p, room, d + room * DAY, d + (room + 2) * DAY) for i, d in enumerate(days) for room in range(12) for p in (room, room + 1)]
+    got = _compare_chains(spark, {20 * i: d for i, d in enumerate(days)}, stays)
+    assert max(day for day, *_ in got.values()) > days[1] and len(got) > 15
+
+
 def test_chains_of_the_stored_tables(spark, tables_dir):
     iso = {c: SQL_ISO_DATE.format(c=f"{c}_date") for c in ("admission", "discharge")}
     _, stays = duck_rows(tables_dir, f"""

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import PERIOD_END
-from wardflow.operators.intervals import interval_join
 from wardflow.plans.common import dated_stays, distinct_tests
 from wardflow.plans.research import INFLUENZA
-from wardflow.session import stored
+from wardflow.session import run_folder, stored
 from wardflow.sources.tables import Tables
 
 BASELINE = (-9, -3)  # days before the judged one
+PERIOD = 7  # days of exposures found by one job
 
 
 def positive_test_alerts(labtest: DataFrame, min_positives: int = 3) -> DataFrame:
@@ -55,6 +55,26 @@ FROM b WHERE day - 9 >= d0 AND k >= 3 AND k > upper_limit
 """
 
 
+def _exposed(present: DataFrame, first: int, infectious_days: int) -> DataFrame:
+    """Patients first exposed in the ``PERIOD`` days from ``first``, by the stays of these days.
+
+    ``present`` has the stays with what was known of their patients before: ``day``, ``steps`` and
+    ``exposed_by``.  A ``day`` yet to come is that of a positive test.
+    """
+    for on in range(first, first + PERIOD):
+        here = (F.col("adm") <= on) & (F.col("end") > on)
+        infectious = here & (on - F.col("day")).between(1, infectious_days)
+        nearest = F.min(F.when(infectious, F.struct("steps", "p_id"))).over(Window.partitionBy("room_id"))
+        present = present.withColumn("source", nearest)
+        present = present.withColumn("source", F.min(F.when(here, F.col("source"))).over(Window.partitionBy("p_id")))
+        new = F.col("source").isNotNull() & F.coalesce(F.col("day") > on, F.lit(True))
+        present = present.select("p_id", "room_id", "adm", "end", "last", F.when(new, on).otherwise(F.col("day")).alias("day"),
+                                 F.when(new, F.col("source.steps") + 1).otherwise(F.col("steps")).alias("steps"),
+                                 F.when(new, F.col("source.p_id")).otherwise(F.col("exposed_by")).alias("exposed_by"))
+    return (present.where((F.col("steps") > 0) & (F.col("day") >= first))
+            .select("p_id", F.col("day").alias("exposed_on"), "steps", "exposed_by", "last").distinct())
+
+
 def exposure_chains(labtest: DataFrame, test_catalog: DataFrame, admission: DataFrame, as_of: dt.date = PERIOD_END,
                     infectious_days: int = 7) -> DataFrame:
     """How influenza may have spread from patients who tested positive through shared rooms.
@@ -62,52 +82,42 @@ def exposure_chains(labtest: DataFrame, test_catalog: DataFrame, admission: Data
     ``day`` is a patient's first positive test or first exposure, whichever is earlier.  A
     patient can expose others on the ``infectious_days`` days after it.
 
-    Each round recomputes all exposures from the days known so far, until nothing changes.
-    Exposure takes at least a day, so each round settles at least one more day of the
-    calendar for good, and usually a whole generation.  When a patient turns out to have been
-    exposed earlier, the exposures that rested on the later day are withdrawn at once, or
-    patients sharing a room would go on vouching for each other.  For a room and day only the two
-    nearest sources are kept (a patient can't be their own), so the work of a round grows
-    with the stays and never with the pairs of patients.
+    Exposure takes at least a day, so the calendar is followed day by day, and what is found for
+    a day is final.  One job does ``PERIOD`` days with the stays that touch them.  So a stay is
+    shuffled for the days around it, not again for every generation of exposures.  Times in
+    which nobody is infectious are passed over.  Days are held as numbers until the end.
     """
-    stays = dated_stays(admission.select("a_id", "updated_at", "p_id", "room_id", "admission_date", "discharge_date"))
-    stays = stored(stays.where(F.col("room_id").isNotNull())
-                   .select("p_id", "room_id", "adm", F.when(F.col("discharge_date").isNull(), F.date_add(F.lit(as_of), 1))
-                           .otherwise(F.col("dis")).alias("end")).where("adm < end"), "exposure-stays")
+    spark = admission.sparkSession
     flu = test_catalog.where(F.col("test_name") == INFLUENZA).select("l_id")
     positive = stored(labtest.where((F.col("result") == "Positive") & F.col("test_date").isNotNull()).join(flu, "l_id", "left_semi")
-                      .groupBy("p_id").agg(F.min("test_date").alias("positive_on")), "exposure-positives")
-    reached = positive.select("p_id", F.col("positive_on").alias("day"), F.lit(0).alias("steps"), F.lit(None).cast("bigint").alias("exposed_by"))
-    before = None
-    while True:
-        summary = reached.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*reached.columns).cast("decimal(38,0)"))).first()
-        if summary == before:
-            return reached
-        before = summary
-        start, end = F.greatest("adm", F.date_add("day", 1)), F.least("end", F.date_add("day", infectious_days + 1))
-        present = (reached.select("p_id", "day", "steps").join(stays, "p_id").where(start < end)
-                   .select("room_id", F.struct("steps", "p_id").alias("source"), F.explode(F.sequence(start, F.date_sub(end, 1))).alias("on")))
-        nearest = F.min("source").over(Window.partitionBy("room_id", "on"))
-        sources = (present.withColumn("nearest", nearest).groupBy("room_id", "on")
-                   .agg(F.first("nearest").alias("nearest"), F.min(F.when(F.col("source.p_id") != F.col("nearest.p_id"), F.col("source"))).alias("next"))
-                   .withColumn("after", F.date_add("on", 1)))
-        source = F.when(F.col("nearest.p_id") != F.col("p_id"), F.col("nearest")).otherwise(F.col("next"))
-        exposed = (interval_join(stays, sources, ["room_id"], ("adm", "end"), ("on", "after"))
-                   .withColumn("source", source).where(F.col("source").isNotNull())
-                   .groupBy("p_id").agg(F.min(F.struct("on", "source.steps", F.col("source.p_id").alias("by"))).alias("first")))
-        tested_first = F.col("positive_on") <= F.coalesce(F.col("first.on"), F.col("positive_on"))
-        found = stored(positive.join(exposed, "p_id", "full").select(
-            "p_id", "positive_on", F.when(tested_first, F.col("positive_on")).otherwise(F.col("first.on")).alias("day"),
-            F.when(tested_first, 0).otherwise(F.col("first.steps") + 1).alias("steps"),
-            F.when(~F.coalesce(tested_first, F.lit(False)), F.col("first.by")).alias("exposed_by")), "exposure-chains")
-        now = found.select(F.col("p_id").alias("exposed_by"), F.col("day").alias("source_day"), F.col("steps").alias("source_steps"))
-        since = F.datediff("day", "source_day")
-        holds = F.col("exposed_by").isNull() | ((F.col("source_steps") == F.col("steps") - 1) & since.between(1, infectious_days))
-        reached = (found.join(now, "exposed_by", "left").withColumn("holds", F.coalesce(holds, F.lit(False)))
-                   .select("p_id", F.when(F.col("holds"), F.col("day")).otherwise(F.col("positive_on")).alias("day"),
-                           F.when(F.col("holds"), F.col("steps")).otherwise(0).alias("steps"),
-                           F.when(F.col("holds"), F.col("exposed_by")).alias("exposed_by"))
-                   .where(F.col("day").isNotNull()))
+                      .groupBy("p_id").agg(F.unix_date(F.min("test_date")).alias("day")), "exposure-positives")
+    stays = dated_stays(admission.select("a_id", "updated_at", "p_id", "room_id", "admission_date", "discharge_date"))
+    end = F.when(F.col("discharge_date").isNull(), F.date_add(F.lit(as_of), 1)).otherwise(F.col("dis"))
+    stays = (stays.where(F.col("room_id").isNotNull())
+             .select("p_id", "room_id", F.unix_date("adm").alias("adm"), F.unix_date(end).alias("end")).where("adm < end")
+             .join(positive, "p_id", "left").withColumn("last", F.max("end").over(Window.partitionBy("p_id"))))
+    # in the order of their ends, so that a job can pass over most stays of other days
+    stays = stored(stays.repartitionByRange("end", "p_id").sortWithinPartitions("end"), "exposure-stays")
+
+    path = run_folder(spark, "exposure-chains")
+    found = spark.createDataFrame([], "p_id bigint, exposed_on int, steps int, exposed_by bigint, last int")
+    found.write.parquet(path)
+    in_hospital = (F.col("adm") <= F.col("day") + infectious_days) & (F.col("end") > F.col("day") + 1)
+    sources = [r.day for r in stays.where(in_hospital).select("day").distinct().collect()]
+    first = min(sources, default=0)
+    while sources:
+        first = max(first, min(sources) + 1)
+        known = spark.read.schema(found.schema).parquet(path).where(F.col("last") > first).drop("last")
+        present = (stays.where((F.col("end") > first) & (F.col("adm") < first + PERIOD)).join(known, "p_id", "left")
+                   .withColumn("day", F.coalesce("exposed_on", "day")).withColumn("steps", F.coalesce("steps", F.lit(0)))
+                   .where(F.col("day").isNull() | (F.col("day") >= first - infectious_days)))
+        _exposed(present, first, infectious_days).write.mode("append").parquet(path)
+        newest = spark.read.schema(found.schema).parquet(path).where(F.col("exposed_on") >= first).agg(F.max("exposed_on")).first()[0]
+        first += PERIOD
+        sources = [day for day in [*sources, newest] if day is not None and day >= first - infectious_days]
+    found = spark.read.schema(found.schema).parquet(path)
+    return positive.join(found, "p_id", "full").select(
+        "p_id", F.date_from_unix_date(F.coalesce("exposed_on", "day")).alias("day"), F.coalesce("steps", F.lit(0)).alias("steps"), "exposed_by")
 
 
 def run_positive_test_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
